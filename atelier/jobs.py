@@ -5,41 +5,415 @@ folder holding ``<table>.parquet``), runs one job of the library and returns
 its result as a DataFrame.  Jobs that keep state (a warehouse, a mart, a
 watermark log) create a fresh folder for it under ``spark.checkpoint.dir``,
 the folder the cluster shares between executors.
+
+Batch jobs take their extraction cutoffs as parameters; the defaults are the
+calendar points the marketplace reports on: the end of 2023, the middle of
+2024 and the end of 2025, or the last instant of every quarter.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from atelier.plans.report import customer_report as _customer_report
+from atelier import schemas as S
+from atelier.functions import report_period
+from atelier.operators.constraints import check_constraints as _check_constraints
+from atelier.operators.resolve import CANDIDATES, resolve_candidates
+from atelier.plans import report as R
+from atelier.plans.mart import Mart, delta_rows, touched_customers, watermark_of
 from atelier.plans.store import TableStore, new_run_dir
-from atelier.plans.warehouse import Warehouse
-from atelier.sources import Sources
+from atelier.plans.warehouse import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, Warehouse, lookup_ids
+from atelier.sources import Sources, split_rejects, stage_orders
 
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+END_2023 = utc(2023, 12, 31, 23, 59, 59)
+MID_2024 = utc(2024, 6, 30, 23, 59, 59)
+END_2025 = utc(2025, 12, 31, 23, 59, 59)
+
+
+def quarter_ends(first_year: int = 2022, last_year: int = 2025) -> list[datetime]:
+    """The last instant of every quarter, UTC."""
+    out = []
+    for year in range(first_year, last_year + 1):
+        for month in (4, 7, 10, 13):
+            start_next = utc(year + (month == 13), 1 if month == 13 else month, 1)
+            out.append(start_next - timedelta(microseconds=1))
+    return out
+
+
 def run_time() -> datetime:
     """The load time of a one-off run, captured once."""
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
+# -- building blocks ---------------------------------------------------------
+
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(TableStore(spark, new_run_dir(spark, purpose)))
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> Warehouse:
-    """A warehouse loaded from empty with every extraction of every system."""
+    """A warehouse loaded from empty with every system's latest extractions."""
     wh = new_warehouse(spark, purpose)
     wh.load(Sources(spark, source_dir), load_ts=run_time())
     return wh
 
 
+def warehouse_by_batch(
+    spark: SparkSession, source_dir: str, cutoffs: list[datetime], purpose: str = "batches"
+) -> Warehouse:
+    """A warehouse loaded at successive cutoffs, each stamped with its cutoff."""
+    wh = new_warehouse(spark, purpose)
+    sources = Sources(spark, source_dir)
+    for cutoff in cutoffs:
+        wh.load(sources, load_ts=cutoff, cutoff=cutoff)
+    return wh
+
+
+def refreshed_mart(
+    spark: SparkSession, source_dir: str, cutoffs: list[datetime], purpose: str = "refresh"
+) -> tuple[Warehouse, Mart]:
+    """Per cutoff: load the warehouse, then refresh the mart."""
+    wh = new_warehouse(spark, purpose)
+    mart = Mart(wh.store)
+    mart.recreate()
+    sources = Sources(spark, source_dir)
+    for cutoff in cutoffs:
+        wh.load(sources, load_ts=cutoff, cutoff=cutoff)
+        mart.refresh(wh)
+    return wh, mart
+
+
+NATURAL_FACT = S.FACT_NATURAL_KEY + S.FACT_ATTRS
+
+
+def lines_of(wh: Warehouse) -> DataFrame:
+    return R.order_lines(wh.fact(), wh.products())
+
+
+# -- staging ------------------------------------------------------------------
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct 19-column order rows of the four systems at each order's latest extraction."""
+    return stage_orders(Sources(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def normalize_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows per status after folding the in-progress spellings."""
+    from atelier.functions import normalize_status as fold
+
+    raw = stage_orders(Sources(spark, source_dir), normalize=False)
+    return raw.select(fold("order_status").alias("order_status")).groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders that cannot load, with the first NULL key column as reason."""
+    wh = loaded_warehouse(spark, source_dir, "quarantine")
+    return wh.quarantine().select(*S.ORDER_COLUMNS, "reason")
+
+
+def resolve_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per warehouse table: keys kept and candidate tuples dropped by the one-per-key rule."""
+    good, _ = split_rejects(stage_orders(Sources(spark, source_dir)))
+    good = good.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = [(d.table, d.key, d.attrs) for d in DIMENSIONS] + [(FACT_TABLE, S.FACT_NATURAL_KEY, S.FACT_ATTRS)]
+    out = None
+    for table, key, attrs in parts:
+        resolved = resolve_candidates(good, key, attrs)
+        row = resolved.agg(
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("kept"),
+            (F.coalesce(F.sum(CANDIDATES), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("dropped"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+# -- the warehouse --------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star schema from empty and return the fact in natural terms."""
+    wh = loaded_warehouse(spark, source_dir, "load")
+    cols = NATURAL_FACT + ["product_type", "craftsman_address", "craftsman_birthday", "customer_address", "customer_birthday"]
+    return wh.natural_fact().select(*cols)
+
+
+def load_warehouse_by_batch(spark: SparkSession, source_dir: str, cutoffs: list[datetime] | None = None) -> DataFrame:
+    """The fact after loads at the end of 2023 and the end of 2025, with load times."""
+    wh = warehouse_by_batch(spark, source_dir, cutoffs or [END_2023, END_2025])
+    return wh.natural_fact().select(*NATURAL_FACT, "load_dttm")
+
+
+def _dimension_after_two_loads(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    wh = warehouse_by_batch(spark, source_dir, [END_2023, END_2025], f"upsert-{table}")
+    dim = {d.table: d for d in DIMENSIONS}[table]
+    return wh.dimension(dim)
+
+
+def upsert_craftsman_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The craftsman dimension after merging the 2025 batch into the 2023 warehouse."""
+    return _dimension_after_two_loads(spark, source_dir, CRAFTSMAN.table)
+
+
+def upsert_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after merging the 2025 batch into the 2023 warehouse."""
+    return _dimension_after_two_loads(spark, source_dir, PRODUCT.table)
+
+
+def upsert_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after merging the 2025 batch into the 2023 warehouse."""
+    return _dimension_after_two_loads(spark, source_dir, CUSTOMER.table)
+
+
+def upsert_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact, in natural terms, after merging the 2025 batch into the 2023 warehouse."""
+    return load_warehouse_by_batch(spark, source_dir, [END_2023, END_2025])
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids after two loads: first-load keys 1..n in key order, later keys after n."""
+    wh = new_warehouse(spark, "keys")
+    sources = Sources(spark, source_dir)
+    wh.load(sources, load_ts=END_2023, cutoff=END_2023)
+    first_n = int(wh.customers().agg(F.max("customer_id")).first()[0] or 0)
+    wh.load(sources, load_ts=END_2025, cutoff=END_2025)
+    return wh.customers().select(
+        "customer_id", "customer_name", "customer_email", (F.col("customer_id") <= F.lit(first_n)).alias("first_load")
+    )
+
+
+def lookup_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged loadable orders with their natural keys replaced by warehouse ids."""
+    wh = loaded_warehouse(spark, source_dir, "lookup")
+    good, _ = split_rejects(stage_orders(Sources(spark, source_dir)))
+    rows = lookup_ids(good, wh.craftsmen(), wh.products(), wh.customers())
+    return rows.select(*S.FACT_ID_KEY, *S.FACT_ATTRS).distinct()
+
+
+def reload_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts, restamps and renumbered ids when the same batch is merged twice."""
+    wh = new_warehouse(spark, "reload")
+    sources = Sources(spark, source_dir)
+    first_ts, second_ts = END_2025, END_2025 + timedelta(days=1)
+    staged = stage_orders(sources, END_2025).checkpoint(eager=True)
+    wh.merge_staged(staged, first_ts)
+    tables = [(d.table, d.schema, d.id_col, d.key) for d in DIMENSIONS] + [
+        (FACT_TABLE, S.F_ORDER, "order_id", S.FACT_ID_KEY)
+    ]
+    # a snapshot, once written, never changes: these frames keep reading the first state
+    before = {name: wh.store.read(name, schema) for name, schema, _, _ in tables}
+    wh.merge_staged(staged, second_ts)
+    stamp = F.lit(second_ts).cast("timestamp")
+    out = None
+    for name, schema, id_col, key in tables:
+        old, new = before[name], wh.store.read(name, schema)
+        ids = old.select(*key, F.col(id_col).alias("_old")).join(
+            new.select(*key, F.col(id_col).alias("_new"), F.col("load_dttm").alias("_stamp")), key, "full_outer"
+        )
+        row = ids.agg(
+            F.lit(name).alias("table_name"),
+            F.count("_old").alias("rows_before"),
+            F.count("_new").alias("rows_after"),
+            F.count_if(F.col("_stamp") == stamp).alias("restamped"),
+            F.count_if(~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed_ids"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out.select("table_name", "rows_before", "rows_after", "restamped", "changed_ids")
+
+
+# -- the report -------------------------------------------------------------------
+
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly report per customer over a warehouse loaded from empty."""
     wh = loaded_warehouse(spark, source_dir, "customer-report")
-    return _customer_report(wh.fact(), wh.products(), wh.customers())
+    return R.customer_report(wh.fact(), wh.products(), wh.customers())
+
+
+def customer_report_all_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report with every tied top category and tied top craftsman kept."""
+    wh = loaded_warehouse(spark, source_dir, "all-ties")
+    return R.customer_report(wh.fact(), wh.products(), wh.customers(), ties="all")
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NOT NULL and key violations of the report as computed, one row per check."""
+    report = customer_report(spark, source_dir)
+    not_null = [f.name for f in S.REPORT_FIELDS if f.nullable is False]
+    return _check_constraints(report, not_null, S.REPORT_KEY)
+
+
+def top_category_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most-ordered product type per customer and month, ties to the smallest type."""
+    return R.top_category(lines_of(loaded_warehouse(spark, source_dir, "top-category")))
+
+
+def top_craftsman_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most-used craftsman per customer over all months, ties to the smallest id."""
+    return R.top_craftsman(lines_of(loaded_warehouse(spark, source_dir, "top-craftsman")))
+
+
+def median_completion_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median days to complete per customer and month, with the completed count."""
+    lines = lines_of(loaded_warehouse(spark, source_dir, "median"))
+    return lines.groupBy("customer_id", "report_period").agg(
+        R.median_days("days").alias("median_time_order_completed"),
+        F.count("days").alias("n_completed"),
+    )
+
+
+def status_counts_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per customer and month in each canonical status, and those not done."""
+    measures = R.monthly_measures(lines_of(loaded_warehouse(spark, source_dir, "status")))
+    return measures.select(
+        "customer_id", "report_period", "count_order_created", "count_order_in_progress",
+        "count_order_delivery", "count_order_done", "count_order_not_done",
+    )
+
+
+def monthly_spend_and_fee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, platform fee, order count and mean price per customer and month."""
+    measures = R.monthly_measures(lines_of(loaded_warehouse(spark, source_dir, "spend")))
+    return measures.select("customer_id", "report_period", "total_spent", "platform_earnings", "count_order", "avg_order_price")
+
+
+# -- the incremental mart -------------------------------------------------------------
+
+def refresh_mart(spark: SparkSession, source_dir: str, cutoffs: list[datetime] | None = None) -> DataFrame:
+    """The mart after load-and-refresh runs at the end of 2023, mid 2024 and the end of 2025."""
+    _, mart = refreshed_mart(spark, source_dir, cutoffs or [END_2023, MID_2024, END_2025])
+    return mart.mart()
+
+
+def rebuild_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recreate mart and log with column descriptions and fill the mart from the whole warehouse."""
+    wh = loaded_warehouse(spark, source_dir, "rebuild")
+    mart = Mart(wh.store)
+    mart.rebuild(wh)
+    return mart.mart()
+
+
+def read_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The high-water mark after refreshes at the end of 2023 and mid 2024."""
+    _, mart = refreshed_mart(spark, source_dir, [END_2023, MID_2024], "watermark")
+    return watermark_of(mart.log()).select("watermark")
+
+
+def _two_load_warehouse(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
+    return warehouse_by_batch(spark, source_dir, [END_2023, END_2025], purpose)
+
+
+def extract_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts changed after the end-2023 watermark by the end-2025 load, in natural terms."""
+    wh = _two_load_warehouse(spark, source_dir, "delta")
+    delta = delta_rows(wh.fact(), wh.customers(), wh.products(), END_2023)
+    natural = (
+        delta.join(wh.craftsmen().select("craftsman_id", *S.CRAFTSMAN_KEY), "craftsman_id")
+        .join(wh.products().select("product_id", "product_name", "product_description"), "product_id")
+        .join(wh.customers().select("customer_id", *S.CUSTOMER_KEY), "customer_id")
+    )
+    return natural.select(*NATURAL_FACT, "product_type", "product_price", report_period("order_created_date").alias("report_period"))
+
+
+def changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers touched since the end-2023 watermark, with their number of report months."""
+    wh = _two_load_warehouse(spark, source_dir, "changed")
+    fact = wh.fact()
+    touched = touched_customers(fact, wh.customers(), wh.products(), END_2023)
+    months = fact.join(touched, "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.count_distinct("order_month").alias("months")
+    )
+    return months.join(wh.customers().select("customer_id", *S.CUSTOMER_KEY), "customer_id").select(
+        "customer_id", "customer_name", "customer_email", "months"
+    )
+
+
+def _mart_then_load(spark: SparkSession, source_dir: str, purpose: str) -> tuple[Warehouse, Mart, DataFrame]:
+    wh, mart = refreshed_mart(spark, source_dir, [END_2023], purpose)
+    wh.load(Sources(spark, source_dir), load_ts=END_2025, cutoff=END_2025)
+    report, _ = mart.recompute(wh, mart.watermark())
+    return wh, mart, report
+
+
+def mart_insert_new(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputed report rows of changed customers whose (customer, month) the mart lacks."""
+    _, mart, report = _mart_then_load(spark, source_dir, "insert")
+    return report.join(mart.mart().select(*S.REPORT_KEY), S.REPORT_KEY, "left_anti")
+
+
+def mart_update_existing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Existing mart rows of changed customers with every column recomputed, ids kept."""
+    _, mart, report = _mart_then_load(spark, source_dir, "update")
+    return mart.mart().select("id", *S.REPORT_KEY).join(report, S.REPORT_KEY, "inner").select(*S.MART_COLUMNS)
+
+
+def advance_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The watermark log after refreshes at the end of 2023 and 2025 and one with nothing new."""
+    wh, mart = refreshed_mart(spark, source_dir, [END_2023, END_2025], "advance")
+    mart.refresh(wh)
+    return mart.log().select("load_dttm")
+
+
+def compare_incremental_to_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report rows where quarterly incremental refreshes and a full rebuild disagree."""
+    wh, mart = refreshed_mart(spark, source_dir, quarter_ends(), "incremental")
+    rebuilt = Mart(TableStore(spark, new_run_dir(spark, "rebuilt")))
+    rebuilt.rebuild(wh)
+    return mart_differences(mart.mart(), rebuilt.mart())
+
+
+def mart_differences(incremental: DataFrame, rebuild: DataFrame) -> DataFrame:
+    """Keys present on one side only, or with any differing column (id ignored)."""
+    key = S.REPORT_KEY
+    values = [c for c in S.REPORT_COLUMNS if c not in key]
+    a = incremental.select(*key, *[F.col(c).alias(f"a_{c}") for c in values]).withColumn("_a", F.lit(True))
+    b = rebuild.select(*key, *[F.col(c).alias(f"b_{c}") for c in values]).withColumn("_b", F.lit(True))
+    joined = a.join(b, key, "full_outer")
+    differs = F.lit(False)
+    for c in values:
+        differs = differs | ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
+    side = (
+        F.when(F.col("_b").isNull(), F.lit("incremental_only"))
+        .when(F.col("_a").isNull(), F.lit("rebuild_only"))
+        .when(differs, F.lit("different"))
+    )
+    return joined.select(*key, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def reconcile_mart_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, mart totals against fact totals after quarterly incremental refreshes."""
+    wh, mart = refreshed_mart(spark, source_dir, quarter_ends(), "reconcile")
+    return reconcile(mart.mart(), lines_of(wh))
+
+
+def reconcile(mart: DataFrame, lines: DataFrame) -> DataFrame:
+    m = mart.groupBy("report_period").agg(
+        F.sum("total_spent").cast("decimal(25,2)").alias("mart_spent"),
+        F.sum("count_order").alias("mart_orders"),
+    )
+    f = lines.groupBy("report_period").agg(
+        F.sum("product_price").cast("decimal(25,2)").alias("fact_spent"),
+        F.count(F.lit(1)).alias("fact_orders"),
+    )
+    return f.join(m, "report_period", "left").select("report_period", "mart_spent", "fact_spent", "mart_orders", "fact_orders")
+
+
+def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart after a run that stopped after its fact write and was started again."""
+    wh, mart = refreshed_mart(spark, source_dir, [END_2023], "rerun")
+    sources = Sources(spark, source_dir)
+    # the interrupted run: dimensions and fact written, mart and log not
+    wh.load(sources, load_ts=END_2025, cutoff=END_2025)
+    # the rerun repeats the whole cutoff
+    wh.load(sources, load_ts=END_2025, cutoff=END_2025)
+    mart.refresh(wh)
+    return mart.mart()

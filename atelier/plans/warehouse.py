@@ -74,7 +74,12 @@ def fact_candidates(good: DataFrame) -> DataFrame:
 
 
 def lookup_ids(rows: DataFrame, craftsmen: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Replace natural keys by the three dimensions' ids (inner joins on exact keys)."""
+    """Replace natural keys by the three dimensions' ids (inner joins on exact keys).
+
+    Any source-system ids the rows carry are dropped first: they are local to
+    their system and mean nothing in the warehouse.
+    """
+    rows = rows.drop(CRAFTSMAN.id_col, PRODUCT.id_col, CUSTOMER.id_col)
     return (
         rows.join(craftsmen.select(CRAFTSMAN.id_col, *CRAFTSMAN.key), CRAFTSMAN.key, "inner")
         .join(products.select(PRODUCT.id_col, *PRODUCT.key), PRODUCT.key, "inner")
