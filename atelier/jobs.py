@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas as S
 from atelier.functions import report_period
+from atelier.operators.materialize import materialize
 from atelier.operators.constraints import check_constraints as _check_constraints
 from atelier.operators.resolve import CANDIDATES, resolve_candidates
 from atelier.plans import report as R
@@ -205,7 +206,7 @@ def reload_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "reload")
     sources = Sources(spark, source_dir)
     first_ts, second_ts = END_2025, END_2025 + timedelta(days=1)
-    staged = stage_orders(sources, END_2025).checkpoint(eager=True)
+    staged = materialize(stage_orders(sources, END_2025))
     wh.merge_staged(staged, first_ts)
     tables = [(d.table, d.schema, d.id_col, d.key) for d in DIMENSIONS] + [
         (FACT_TABLE, S.F_ORDER, "order_id", S.FACT_ID_KEY)
@@ -417,3 +418,235 @@ def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.load(sources, load_ts=END_2025, cutoff=END_2025)
     mart.refresh(wh)
     return mart.mart()
+
+
+# -- conforming the sources -----------------------------------------------------------
+
+def conform_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide system's rows as 19-column orders with their extraction time, every extraction kept."""
+    from atelier.sources import conform_wide as conform
+
+    return conform(Sources(spark, source_dir).table("wide_orders"))
+
+
+def conform_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue orders joined to their (product, craftsman) listing."""
+    from atelier.sources import conform_catalog as conform
+
+    src = Sources(spark, source_dir)
+    return conform(src.table("catalog_orders"), src.table("catalog_products"))
+
+
+def conform_shop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shop orders joined to the shop's craftsmen and customers."""
+    from atelier.sources import conform_shop as conform
+
+    src = Sources(spark, source_dir)
+    return conform(src.table("shop_orders"), src.table("shop_craftsmen"), src.table("shop_customers"))
+
+
+def conform_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """External feed orders joined to the feed's customers."""
+    from atelier.sources import conform_feed as conform
+
+    src = Sources(spark, source_dir)
+    return conform(src.table("feed_orders"), src.table("feed_customers"))
+
+
+def latest_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's latest extracted state, per order table."""
+    from atelier.sources import latest_rows, union_all
+
+    src = Sources(spark, source_dir)
+    parts = [
+        latest_rows(src.table(name)).distinct().select(
+            F.lit(name).alias("source"), "order_id", "order_created_date", "order_completion_date", "order_status",
+            "extracted_at",
+        )
+        for name in S.ORDER_TABLES
+    ]
+    return union_all(parts)
+
+
+# -- audits -----------------------------------------------------------------------------
+
+def _audit(name: str):
+    from atelier.plans import audits
+
+    fn = getattr(audits, name)
+
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(Sources(spark, source_dir))
+
+    return run
+
+
+def audit_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored column types of every source table against the declared order row."""
+    return _audit("audit_schema")(spark, source_dir)
+
+
+def audit_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with a NULL in a column an order needs, per order table."""
+    return _audit("audit_nulls")(spark, source_dir)
+
+
+def audit_duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids on more than one row of their own order table."""
+    return _audit("audit_duplicate_order_ids")(spark, source_dir)
+
+
+def audit_duplicate_customer_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who ordered the same product more than once within one system."""
+    return _audit("audit_duplicate_customer_product")(spark, source_dir)
+
+
+def audit_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of orders per customer in each system."""
+    return _audit("audit_repeat_customers")(spark, source_dir)
+
+
+def audit_cross_source_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids that two or more systems use."""
+    return _audit("audit_cross_source_ids")(spark, source_dir)
+
+
+def profile_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each raw status spelling per order table."""
+    return _audit("profile_status_values")(spark, source_dir)
+
+
+def audit_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows that their system's joins would drop."""
+    return _audit("audit_orphan_orders")(spark, source_dir)
+
+
+def audit_duplicate_entity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entity ids repeated in a system's entity table."""
+    return _audit("audit_duplicate_entity_ids")(spark, source_dir)
+
+
+def audit_natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys whose staged rows disagree on attributes."""
+    return _audit("audit_natural_key_conflicts")(spark, source_dir)
+
+
+def audit_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows by lag from creation to extraction, per system and band."""
+    return _audit("audit_late_rows")(spark, source_dir)
+
+
+def audit_price_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold at more than one price."""
+    return _audit("audit_price_restatements")(spark, source_dir)
+
+
+def source_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many natural keys each number of systems shares."""
+    return _audit("source_overlap_report")(spark, source_dir)
+
+
+def audit_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows repeated exactly in each source table."""
+    return _audit("audit_exact_duplicates")(spark, source_dir)
+
+
+def audit_new_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Onboarding checks of the external feed."""
+    return _audit("audit_new_source")(spark, source_dir)
+
+
+def add_source_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse rows that onboarding the external feed inserted or changed."""
+    from atelier.plans import audits
+    from atelier.plans.onboarding import onboard_source
+
+    sources = Sources(spark, source_dir)
+    audits.audit_new_source(sources).collect()
+    wh = new_warehouse(spark, "onboard")
+    return onboard_source(wh, sources, "feed_orders", utc(2025, 12, 31), utc(2026, 1, 1))
+
+
+# -- analytics -------------------------------------------------------------------------
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month that order again k months later."""
+    from atelier.plans.analytics import customer_retention_cohorts as cohorts
+
+    return cohorts(lines_of(loaded_warehouse(spark, source_dir, "cohorts")))
+
+
+def top_craftsmen_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten craftsmen with the highest total sales."""
+    from atelier.plans.analytics import top_craftsmen_by_revenue as top
+
+    wh = loaded_warehouse(spark, source_dir, "top-revenue")
+    return top(lines_of(wh), wh.craftsmen())
+
+
+def monthly_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform earnings, spend, orders and active customers per month."""
+    from atelier.plans.analytics import monthly_platform_revenue as revenue
+
+    return revenue(customer_report(spark, source_dir))
+
+
+def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, spend and customers per product category and month."""
+    from atelier.plans.analytics import category_monthly_trend as trend
+
+    return trend(lines_of(loaded_warehouse(spark, source_dir, "trend")))
+
+
+def completion_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median days to complete per product category and month."""
+    from atelier.plans.analytics import completion_time_by_category as completion
+
+    return completion(lines_of(loaded_warehouse(spark, source_dir, "completion")))
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
+    from atelier.plans.analytics import approx_distinct_customers_per_month as approx
+
+    good, _ = split_rejects(stage_orders(Sources(spark, source_dir)))
+    return approx(good)
+
+
+def approx_median_completion_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median days to complete per product category."""
+    from atelier.plans.analytics import approx_median_completion_days as approx
+
+    return approx(lines_of(loaded_warehouse(spark, source_dir, "approx-median")))
+
+
+def approx_top_craftsmen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate heaviest craftsmen by order count."""
+    from atelier.plans.analytics import approx_top_craftsmen as approx
+
+    return approx(lines_of(loaded_warehouse(spark, source_dir, "approx-top")))
+
+
+def resolve_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer records of all systems grouped into people."""
+    from atelier.plans.identities import resolve_customer_identities as resolve
+    from atelier.sources import conformed_sources, union_all
+
+    conformed = conformed_sources(Sources(spark, source_dir), latest=False)
+    tagged = union_all([df.withColumn("source", F.lit(name)) for name, df in conformed.items()])
+    return resolve(tagged)
+
+
+def predict_completion_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted days to complete for finished orders created from July 2024 on."""
+    from atelier.plans.prediction import predict_completion_days as predict
+
+    wh = loaded_warehouse(spark, source_dir, "predict")
+    lines = lines_of(wh)
+    predicted = predict(lines)
+    natural = (
+        predicted.join(wh.craftsmen().select("craftsman_id", *S.CRAFTSMAN_KEY), "craftsman_id")
+        .join(wh.products().select("product_id", "product_name", "product_description"), "product_id")
+        .join(wh.customers().select("customer_id", *S.CUSTOMER_KEY), "customer_id")
+    )
+    return natural.select(*S.FACT_NATURAL_KEY, "predicted_days")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atelier.operators.materialize import materialize
+
 _PART = "_part"
 _POS = "_pos"
 
@@ -32,7 +34,8 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 0)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id is (partition index << 33) + position in partition
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    ).checkpoint(eager=True)
+    )
+    ranged = materialize(ranged)
 
     counts = sorted((r[_PART], r["n"]) for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start

@@ -143,7 +143,6 @@ def newest_change(fact: DataFrame, customers: DataFrame, products: DataFrame, wa
 class RefreshResult:
     watermark: datetime
     new_watermark: datetime | None
-    touched: int
     inserted: int
     updated: int
 
@@ -181,9 +180,9 @@ class Mart:
         fact, customers, products = wh.fact(), wh.customers(), wh.products()
         newest = newest_change(fact, customers, products, watermark)
         if newest is None:
-            return RefreshResult(watermark, None, 0, 0, 0)
+            return RefreshResult(watermark, None, 0, 0)
 
-        report, touched = self.recompute(wh, watermark)
+        report, _ = self.recompute(wh, watermark)
         report = report.persist(StorageLevel.MEMORY_AND_DISK)
         mart = self.mart()
         key = S.REPORT_KEY
@@ -192,22 +191,25 @@ class Mart:
         rest = mart.join(report.select(*key), key, "left_anti")
         new_rows = report.join(mart.select(*key), key, "left_anti")
         inserted = number_rows(new_rows, key, "id", start=max_id(mart, "id")).select(*S.MART_COLUMNS)
-        nxt = rest.unionByName(updated).unionByName(inserted).select(*S.MART_COLUMNS)
+        nxt = (
+            rest.select(*S.MART_COLUMNS, F.lit("kept").alias("_part"))
+            .unionByName(updated.withColumn("_part", F.lit("updated")))
+            .unionByName(inserted.withColumn("_part", F.lit("inserted")))
+        )
 
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         not_null = [f.name for f in S.MART.fields if not f.nullable]
-        require_constraints(nxt, not_null, key, MART_TABLE)
+        old_max = max_id(mart, "id")
+        counts = require_constraints(
+            nxt, not_null, key, MART_TABLE,
+            {"inserted": F.col("_part") == "inserted", "updated": F.col("_part") == "updated"},
+        )
         require_constraints(nxt.select("id"), [], ["id"], MART_TABLE)
-        counts = {
-            "touched": touched.count(),
-            "inserted": inserted.count(),
-            "updated": updated.count(),
-        }
         self.store.write(MART_TABLE, with_descriptions(nxt), MART, partition_by=["report_period"])
         self.append_log(newest)
         nxt.unpersist()
         report.unpersist()
-        return RefreshResult(watermark, newest, counts["touched"], counts["inserted"], counts["updated"])
+        return RefreshResult(watermark, newest, counts["inserted"], counts["updated"])
 
     def append_log(self, load_dttm: datetime) -> None:
         next_id = max_id(self.log(), "id") + 1

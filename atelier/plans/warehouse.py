@@ -11,6 +11,7 @@ it.  Load times are a parameter, so a rerun stamps the same values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from atelier import schemas as S
 from atelier.functions import report_period
+from atelier.operators.materialize import materialize
 from atelier.operators.constraints import require_constraints
 from atelier.operators.resolve import CANDIDATES, dropped_candidates, resolve_candidates
 from atelier.operators.upsert import max_id, upsert
@@ -144,33 +146,35 @@ class Warehouse:
         return self.merge_staged(staged, load_ts, touch=touch)
 
     def merge_staged(self, staged: DataFrame, load_ts: datetime, touch: str = "changed") -> LoadResult:
-        """Merge already staged 19-column rows: dimensions first, then the fact."""
+        """Merge already staged 19-column rows: dimensions first, then the fact.
+
+        The three dimension merges are independent, so they run as concurrent
+        Spark jobs; the fact waits for all three because it looks their ids up.
+        """
         result = LoadResult(load_ts)
         # one materialisation of the staged rows for all four merges and the quarantine
-        staged = staged.checkpoint(eager=True)
+        staged = materialize(staged)
         good, rejects = split_rejects(staged)
-        result.rejected = self._quarantine(rejects, load_ts)
-
-        merged = {}
-        for dim in DIMENSIONS:
-            merged[dim.table] = self._merge_dimension(dim, good, load_ts, touch, result)
-        self._merge_fact(good, merged, load_ts, touch, result)
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+            quarantined = pool.submit(self._quarantine, rejects, load_ts)
+            futures = {d.table: pool.submit(self._merge_dimension, d, good, load_ts, touch) for d in DIMENSIONS}
+            merged = {name: f.result() for name, f in futures.items()}
+            result.rejected = quarantined.result()
+        for name, (_, stats) in merged.items():
+            result.tables[name] = stats
+        written = {name: df for name, (df, _) in merged.items()}
+        result.tables[FACT_TABLE] = self._merge_fact(good, written, load_ts, touch)
         self._report(result)
         return result
 
     def _quarantine(self, rejects: DataFrame, load_ts: datetime) -> int:
-        rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
-        n = rows.count()
-        if n:
-            self.store.append("quarantine", rows, QUARANTINE)
-        elif not self.store.exists("quarantine"):
-            self.store.create_empty("quarantine", QUARANTINE)
-        rows.unpersist()
-        return n
+        rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp"))
+        written = self.store.append("quarantine", rows, QUARANTINE)
+        return written.where(F.col("load_dttm") == F.lit(load_ts).cast("timestamp")).count()
 
     def _merge_dimension(
-        self, dim: Dimension, good: DataFrame, load_ts: datetime, touch: str, result: LoadResult
-    ) -> DataFrame:
+        self, dim: Dimension, good: DataFrame, load_ts: datetime, touch: str
+    ) -> tuple[DataFrame, dict[str, int]]:
         best = resolve_candidates(good, dim.key, dim.attrs).persist(StorageLevel.MEMORY_AND_DISK)
         kept, dropped = dropped_candidates(best)
         target = self.dimension(dim)
@@ -178,16 +182,16 @@ class Warehouse:
         nxt = upsert(
             target, best.drop(CANDIDATES), dim.key, dim.attrs, load_ts,
             id_col=dim.id_col, touch=touch, id_start=old_max,
-        )
-        require_constraints(nxt, [dim.id_col, *dim.key], dim.key, dim.table)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = require_constraints(nxt, [dim.id_col, *dim.key], dim.key, dim.table, _change_conditions(dim.id_col, old_max, load_ts))
         written = self.store.write(dim.table, nxt, dim.schema)
+        nxt.unpersist()
         best.unpersist()
-        result.tables[dim.table] = {"kept": kept, "dropped": dropped, **_changes(written, dim.id_col, old_max, load_ts)}
-        return written
+        return written, {"kept": kept, "dropped": dropped, **stats}
 
     def _merge_fact(
-        self, good: DataFrame, dims: dict[str, DataFrame], load_ts: datetime, touch: str, result: LoadResult
-    ) -> None:
+        self, good: DataFrame, dims: dict[str, DataFrame], load_ts: datetime, touch: str
+    ) -> dict[str, int]:
         best = fact_candidates(good)
         batch = (
             lookup_ids(best, dims[CRAFTSMAN.table], dims[PRODUCT.table], dims[CUSTOMER.table])
@@ -195,9 +199,12 @@ class Warehouse:
             .withColumn("order_month", report_period("order_created_date"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        kept, dropped = dropped_candidates(batch)
         # the batch is unique on the fact key by construction; check its NOT NULL columns
-        require_constraints(batch, S.FACT_ID_KEY, [], FACT_TABLE)
+        # and count its keys and candidates in the same pass
+        counts = require_constraints(
+            batch, S.FACT_ID_KEY, [], FACT_TABLE, {"kept": F.lit(True)}
+        )
+        candidates = int(batch.agg(F.sum(CANDIDATES)).first()[0] or 0)
 
         target = self.fact()
         old_max = max_id(target, "order_id")
@@ -219,7 +226,16 @@ class Warehouse:
         nxt = merged.unionByName(untouched)
         written = self.store.write(FACT_TABLE, nxt, S.F_ORDER, partition_by=["order_month"])
         batch.unpersist()
-        result.tables[FACT_TABLE] = {"kept": kept, "dropped": dropped, **_changes(written, "order_id", old_max, load_ts)}
+        stamped = written.where(F.col("order_month").isin(months))
+        changes = stamped.agg(
+            *[F.count_if(c).alias(n) for n, c in _change_conditions("order_id", old_max, load_ts).items()]
+        ).first()
+        return {
+            "kept": counts["kept"],
+            "dropped": candidates - counts["kept"],
+            "inserted": int(changes["inserted"]),
+            "updated": int(changes["updated"]),
+        }
 
     def _report(self, result: LoadResult) -> None:
         rows = [
@@ -229,13 +245,9 @@ class Warehouse:
         self.store.append("load_report", self.spark.createDataFrame(rows, LOAD_REPORT), LOAD_REPORT)
 
 
-def _changes(written: DataFrame, id_col: str, old_max: int, load_ts: datetime) -> dict[str, int]:
+def _change_conditions(id_col: str, old_max: int, load_ts: datetime) -> dict[str, F.Column]:
     stamped = F.col("load_dttm") == F.lit(load_ts).cast("timestamp")
-    row = written.agg(
-        F.count_if(stamped & (F.col(id_col) > old_max)).alias("inserted"),
-        F.count_if(stamped & (F.col(id_col) <= old_max)).alias("updated"),
-    ).first()
-    return {"inserted": int(row["inserted"]), "updated": int(row["updated"])}
+    return {"inserted": stamped & (F.col(id_col) > old_max), "updated": stamped & (F.col(id_col) <= old_max)}
 
 
 def _dimension_cte(name: str, id_col: str, key: list[str], attrs: list[str]) -> str:
