@@ -310,3 +310,142 @@ def audit_new_source(sources: Sources, table: str = "feed_orders") -> DataFrame:
         "status_spellings",
     ]
     return union_all([c.select(F.lit(n).alias("check"), F.col("n").cast("long").alias("n")) for n, c in zip(names, checks)])
+
+
+def _per_table_sql(template: str, tables: list[str] | None = None) -> str:
+    return "\nUNION ALL\n".join(template.format(t=t) for t in (tables or S.ORDER_TABLES))
+
+
+def _null_columns_sql(table_columns: list[str]) -> str:
+    cols = [c for c in REQUIRED_COLUMNS if c in table_columns]
+    return "concat_ws(',', " + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in cols) + ")"
+
+
+def _order_table_columns(name: str) -> list[str]:
+    from atelier.sources.tables import TABLE_COLUMNS
+
+    return TABLE_COLUMNS[name]
+
+
+#: Reference SQL (DuckDB) for audit_nulls.
+AUDIT_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, order_id, extracted_at, "
+    f"{_null_columns_sql(_order_table_columns(t))} AS null_columns FROM {t}) WHERE null_columns <> ''"
+    for t in S.ORDER_TABLES
+)
+
+#: Reference SQL for audit_duplicate_order_ids.
+AUDIT_DUPLICATE_ORDER_IDS_SQL = _per_table_sql(
+    "SELECT '{t}' AS table_name, order_id, count(*) AS n FROM {t} GROUP BY order_id HAVING count(*) > 1"
+)
+
+#: Reference SQL for audit_duplicate_customer_product.
+AUDIT_DUPLICATE_CUSTOMER_PRODUCT_SQL = _per_table_sql(
+    "SELECT '{t}' AS table_name, customer_id, product_id, count(DISTINCT order_id) AS n_orders FROM {t} "
+    "WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY customer_id, product_id "
+    "HAVING count(DISTINCT order_id) > 1"
+)
+
+#: Reference SQL for audit_repeat_customers.
+AUDIT_REPEAT_CUSTOMERS_SQL = _per_table_sql(
+    "SELECT '{t}' AS table_name, n AS orders_per_customer, count(*) AS customers FROM "
+    "(SELECT customer_id, count(DISTINCT order_id) AS n FROM {t} WHERE customer_id IS NOT NULL GROUP BY customer_id) "
+    "GROUP BY n"
+)
+
+#: Reference SQL for audit_cross_source_ids.
+AUDIT_CROSS_SOURCE_IDS_SQL = (
+    "SELECT order_id, count(*) AS n_sources, string_agg(source, ',' ORDER BY source) AS sources FROM ("
+    + _per_table_sql("SELECT DISTINCT order_id, '{t}' AS source FROM {t}")
+    + ") GROUP BY order_id HAVING count(*) >= 2"
+)
+
+#: Reference SQL for profile_status_values.
+PROFILE_STATUS_VALUES_SQL = _per_table_sql(
+    "SELECT '{t}' AS table_name, order_status, count(*) AS n FROM {t} GROUP BY order_status"
+)
+
+#: Reference SQL for audit_orphan_orders.
+AUDIT_ORPHAN_ORDERS_SQL = """
+SELECT 'catalog_orders' AS table_name, order_id, extracted_at, 'listing' AS missing FROM catalog_orders o
+WHERE NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = o.product_id AND p.craftsman_id = o.craftsman_id)
+UNION ALL
+SELECT 'shop_orders', order_id, extracted_at, 'craftsman' FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_craftsmen c WHERE c.craftsman_id = o.craftsman_id)
+UNION ALL
+SELECT 'shop_orders', order_id, extracted_at, 'customer' FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_customers u WHERE u.customer_id = o.customer_id)
+UNION ALL
+SELECT 'feed_orders', order_id, extracted_at, 'customer' FROM feed_orders o
+WHERE NOT EXISTS (SELECT 1 FROM feed_customers u WHERE u.customer_id = o.customer_id)"""
+
+#: Reference SQL for audit_duplicate_entity_ids.
+AUDIT_DUPLICATE_ENTITY_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {key[0]} AS entity_id, count(*) AS n_rows, count(DISTINCT x) AS n_versions "
+    f"FROM (SELECT *, {t} AS x FROM {t}) GROUP BY {', '.join(key)} HAVING count(*) > 1"
+    for t, key in ENTITY_KEYS.items()
+)
+
+
+def _key_text_sql(cols: list[str]) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols) + ")"
+
+
+def _staged_sql() -> str:
+    from atelier.sources.staging import STAGED_ORDERS_CTES
+
+    return STAGED_ORDERS_CTES
+
+
+#: Reference SQL for audit_natural_key_conflicts.
+AUDIT_NATURAL_KEY_CONFLICTS_SQL = f"WITH {_staged_sql()}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS dimension, {_key_text_sql(k)} AS key_text, count(*) AS n_versions "
+    f"FROM (SELECT DISTINCT {', '.join(k + a)} FROM staged_ok) GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for d, k, a in [
+        ("craftsman", S.CRAFTSMAN_KEY, S.CRAFTSMAN_ATTRS),
+        ("product", S.PRODUCT_KEY, S.PRODUCT_ATTRS),
+        ("customer", S.CUSTOMER_KEY, S.CUSTOMER_ATTRS),
+    ]
+)
+
+#: Reference SQL for audit_late_rows.
+AUDIT_LATE_ROWS_SQL = _per_table_sql(
+    "SELECT '{t}' AS table_name, lag_band, count(*) AS rows, count(DISTINCT order_id) AS orders FROM ("
+    "SELECT order_id, CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 2 THEN '0-2' WHEN lag <= 29 THEN '3-29' "
+    "WHEN lag <= 364 THEN '30-364' ELSE '365+' END AS lag_band FROM ("
+    "SELECT order_id, CAST(CAST(timezone('UTC', extracted_at) AS DATE) - order_created_date AS INTEGER) AS lag "
+    "FROM {t} WHERE order_created_date IS NOT NULL)) GROUP BY lag_band"
+)
+
+#: Reference SQL for audit_price_restatements.
+AUDIT_PRICE_RESTATEMENTS_SQL = f"""WITH {_staged_sql()}
+SELECT product_name, product_description, count(DISTINCT product_price) AS n_prices,
+       min(product_price) AS min_price, max(product_price) AS max_price
+FROM staged_ok GROUP BY product_name, product_description HAVING count(DISTINCT product_price) > 1"""
+
+
+def _overlap_sql() -> str:
+    from atelier.sources.staging import _conform_sql
+
+    rows = "\nUNION ALL\n".join(f"SELECT *, '{t}' AS system FROM ({_conform_sql(t)})" for t in S.ORDER_TABLES)
+    parts = []
+    for d, key in [("craftsman", S.CRAFTSMAN_KEY), ("product", S.PRODUCT_KEY), ("customer", S.CUSTOMER_KEY)]:
+        k = ", ".join(key)
+        cond = " AND ".join(f"{c} IS NOT NULL" for c in key)
+        parts.append(
+            f"SELECT '{d}' AS dimension, n_systems, count(*) AS keys FROM ("
+            f"SELECT {k}, CAST(count(DISTINCT system) AS INTEGER) AS n_systems FROM all_rows WHERE {cond} GROUP BY {k}"
+            f") GROUP BY n_systems"
+        )
+    return f"WITH all_rows AS ({rows})\n" + "\nUNION ALL\n".join(parts)
+
+
+#: Reference SQL for source_overlap_report.
+SOURCE_OVERLAP_REPORT_SQL = _overlap_sql()
+
+#: Reference SQL for audit_exact_duplicates.
+AUDIT_EXACT_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS distinct_rows, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates"
+    for t in S.SOURCE_TABLES
+)

@@ -157,3 +157,92 @@ report AS (
 
 #: Reference SQL for customer_report over a warehouse loaded from empty.
 CUSTOMER_REPORT_SQL = with_ctes(STAGED_ORDERS_CTES, WAREHOUSE_CTES, REPORT_CTES) + "\nSELECT * FROM report"
+
+_BASE = with_ctes(STAGED_ORDERS_CTES, WAREHOUSE_CTES, REPORT_CTES)
+
+#: Reference SQL for customer_report_all_ties: every tied category and craftsman kept.
+CUSTOMER_REPORT_ALL_TIES_SQL = _BASE + """,
+tied_category AS (
+  SELECT customer_id, report_period, product_type AS top_product_category FROM (
+    SELECT *, max(n_orders) OVER (PARTITION BY customer_id, report_period) AS _best FROM category_counts
+  ) WHERE n_orders = _best
+),
+tied_craftsman AS (
+  SELECT customer_id, craftsman_id AS top_craftsman_id FROM (
+    SELECT *, max(n_orders) OVER (PARTITION BY customer_id) AS _best FROM craftsman_counts
+  ) WHERE n_orders = _best
+)
+SELECT r.customer_id, r.customer_name, r.customer_address, r.customer_birthday, r.customer_email, r.total_spent,
+       r.platform_earnings, r.count_order, r.avg_order_price, r.median_time_order_completed,
+       c.top_product_category, k.top_craftsman_id, r.count_order_created, r.count_order_in_progress,
+       r.count_order_delivery, r.count_order_done, r.count_order_not_done, r.report_period
+FROM report r JOIN tied_category c USING (customer_id, report_period) JOIN tied_craftsman k USING (customer_id)"""
+
+#: Reference SQL for top_category_per_month.
+TOP_CATEGORY_PER_MONTH_SQL = _BASE + "\nSELECT customer_id, report_period, top_product_category, n_orders FROM top_category"
+
+#: Reference SQL for top_craftsman_per_customer.
+TOP_CRAFTSMAN_PER_CUSTOMER_SQL = _BASE + "\nSELECT customer_id, top_craftsman_id, n_orders FROM top_craftsman"
+
+#: Reference SQL for median_completion_days.
+MEDIAN_COMPLETION_DAYS_SQL = _BASE + """
+SELECT customer_id, report_period, CAST(quantile_cont(days, 0.5) AS DECIMAL(10,1)) AS median_time_order_completed,
+       count(days) AS n_completed
+FROM order_lines GROUP BY customer_id, report_period"""
+
+#: Reference SQL for status_counts_per_month.
+STATUS_COUNTS_PER_MONTH_SQL = _BASE + """
+SELECT customer_id, report_period, count_order_created, count_order_in_progress, count_order_delivery,
+       count_order_done, count_order_not_done FROM report"""
+
+#: Reference SQL for monthly_spend_and_fee.
+MONTHLY_SPEND_AND_FEE_SQL = _BASE + """
+SELECT customer_id, report_period, total_spent, platform_earnings, count_order, avg_order_price FROM report"""
+
+_NOT_NULL = [f.name for f in S.REPORT_FIELDS if not f.nullable]
+
+#: Reference SQL for check_constraints over the report.
+CHECK_CONSTRAINTS_SQL = _BASE + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'null:{c}' AS kind, count(*) FILTER (WHERE {c} IS NULL) AS n FROM report" for c in _NOT_NULL]
+    + ["SELECT 'duplicate_key', count(*) FROM (SELECT customer_id, report_period FROM report GROUP BY 1, 2 HAVING count(*) > 1)"]
+)
+
+#: Reference SQL for monthly_platform_revenue.
+MONTHLY_PLATFORM_REVENUE_SQL = _BASE + """
+SELECT report_period, CAST(sum(platform_earnings) AS DECIMAL(25,2)) AS platform_earnings,
+       CAST(sum(total_spent) AS DECIMAL(25,2)) AS total_spent, sum(count_order) AS orders, count(*) AS customers
+FROM report GROUP BY report_period"""
+
+#: Reference SQL for category_monthly_trend.
+CATEGORY_MONTHLY_TREND_SQL = _BASE + """
+SELECT product_type, report_period, count(*) AS orders, CAST(sum(product_price) AS DECIMAL(25,2)) AS spent,
+       count(DISTINCT customer_id) AS customers
+FROM order_lines GROUP BY product_type, report_period"""
+
+#: Reference SQL for completion_time_by_category.
+COMPLETION_TIME_BY_CATEGORY_SQL = _BASE + """
+SELECT product_type, report_period, CAST(quantile_cont(days, 0.5) AS DECIMAL(10,1)) AS median_days,
+       count(*) AS n_completed
+FROM order_lines WHERE days IS NOT NULL GROUP BY product_type, report_period"""
+
+#: Reference SQL for customer_retention_cohorts.
+CUSTOMER_RETENTION_COHORTS_SQL = _BASE + """,
+active AS (
+  SELECT DISTINCT customer_id, year(order_created_date) * 12 + month(order_created_date) - 1 AS m FROM order_lines
+),
+first_month AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY customer_id)
+SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_period, CAST(m - cohort AS INTEGER) AS months_since,
+       count(*) AS customers
+FROM active JOIN first_month USING (customer_id) GROUP BY cohort, m - cohort"""
+
+#: Reference SQL for top_craftsmen_by_revenue.
+TOP_CRAFTSMEN_BY_REVENUE_SQL = _BASE + """,
+sales AS (
+  SELECT craftsman_id, CAST(sum(product_price) AS DECIMAL(25,2)) AS spent, count(*) AS orders
+  FROM order_lines GROUP BY craftsman_id
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY spent DESC, craftsman_id) AS INTEGER) AS rank, s.craftsman_id,
+         c.craftsman_name, c.craftsman_email, s.spent, s.orders
+  FROM sales s JOIN d_craftsman c USING (craftsman_id)
+) WHERE rank <= 10"""

@@ -308,3 +308,32 @@ def with_ctes(*parts: str) -> str:
 
 #: Reference SQL for load_warehouse: the fact in natural terms.
 LOAD_WAREHOUSE_SQL = with_ctes(STAGED_ORDERS_CTES, WAREHOUSE_CTES) + "\nSELECT * FROM fact_natural_current"
+
+
+def _resolve_sql(table: str, key: list[str], attrs: list[str]) -> str:
+    k = ", ".join(key)
+    a = ", ".join(attrs)
+    return (
+        f"SELECT '{table}' AS table_name, count(DISTINCT ({k})) AS kept, count(*) - count(DISTINCT ({k})) AS dropped "
+        f"FROM (SELECT DISTINCT {k}, {a} FROM staged_ok)"
+    )
+
+
+#: Reference SQL for resolve_duplicate_keys.
+RESOLVE_DUPLICATE_KEYS_SQL = with_ctes(STAGED_ORDERS_CTES) + "\n" + "\nUNION ALL\n".join(
+    [
+        _resolve_sql("d_craftsman", S.CRAFTSMAN_KEY, S.CRAFTSMAN_ATTRS),
+        _resolve_sql("d_product", S.PRODUCT_KEY, S.PRODUCT_ATTRS),
+        _resolve_sql("d_customer", S.CUSTOMER_KEY, S.CUSTOMER_ATTRS),
+        _resolve_sql("f_order", S.FACT_NATURAL_KEY, S.FACT_ATTRS),
+    ]
+)
+
+#: Reference SQL for lookup_surrogate_keys.
+LOOKUP_SURROGATE_KEYS_SQL = with_ctes(STAGED_ORDERS_CTES, WAREHOUSE_CTES) + """
+SELECT DISTINCT p.product_id, c.craftsman_id, u.customer_id, s.order_created_date, s.order_completion_date, s.order_status
+FROM staged_ok s
+JOIN d_craftsman c ON s.craftsman_name = c.craftsman_name AND s.craftsman_email = c.craftsman_email
+JOIN d_product p ON s.product_name = p.product_name AND s.product_description = p.product_description
+                AND s.product_price = p.product_price
+JOIN d_customer u ON s.customer_name = u.customer_name AND s.customer_email = u.customer_email"""

@@ -140,3 +140,52 @@ staged_ok AS (
 
 #: Reference SQL for stage_sources.
 STAGED_ORDERS_SQL = f"WITH {STAGED_ORDERS_CTES}\nSELECT * FROM staged"
+
+
+def _conform_sql(system: str) -> str:
+    """Reference SQL for one system's conformed rows, every extraction kept."""
+    select, source = {
+        "wide_orders": (_ROW.format(o="w", c="w", p="w", u="w"), "wide_orders w"),
+        "catalog_orders": (
+            _ROW.format(o="o", c="p", p="p", u="o"),
+            "catalog_orders o JOIN catalog_products p ON o.product_id = p.product_id AND o.craftsman_id = p.craftsman_id",
+        ),
+        "shop_orders": (
+            _ROW.format(o="o", c="c", p="o", u="u"),
+            "shop_orders o JOIN shop_craftsmen c ON o.craftsman_id = c.craftsman_id "
+            "JOIN shop_customers u ON o.customer_id = u.customer_id",
+        ),
+        "feed_orders": (
+            _ROW.format(o="o", c="o", p="o", u="u"),
+            "feed_orders o JOIN feed_customers u ON o.customer_id = u.customer_id",
+        ),
+    }[system]
+    alias = "w" if system == "wide_orders" else "o"
+    return f"SELECT {select}, {alias}.extracted_at FROM {source}"
+
+
+#: Reference SQL for the four conform queries.
+CONFORM_WIDE_SQL = _conform_sql("wide_orders")
+CONFORM_CATALOG_SQL = _conform_sql("catalog_orders")
+CONFORM_SHOP_SQL = _conform_sql("shop_orders")
+CONFORM_FEED_SQL = _conform_sql("feed_orders")
+
+#: Reference SQL for latest_extraction.
+LATEST_EXTRACTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source, order_id, order_created_date, order_completion_date, order_status, extracted_at "
+    f"FROM (SELECT DISTINCT * FROM ({_latest_sql(t)}))"
+    for t in S.ORDER_TABLES
+)
+
+#: Reference SQL for normalize_status.
+NORMALIZE_STATUS_SQL = f"""WITH {CONFORMED_SOURCES_CTES},
+raw_staged AS (SELECT DISTINCT {_COLS} FROM conformed)
+SELECT CASE WHEN order_status IN ('in-progress', 'in progress') THEN 'in_progress' ELSE order_status END AS order_status,
+       count(*) AS n
+FROM raw_staged GROUP BY 1"""
+
+_REASON = "CASE " + " ".join(f"WHEN {c} IS NULL THEN '{c}'" for c in S.REJECT_COLUMNS) + " END"
+
+#: Reference SQL for quarantine_rejects.
+QUARANTINE_REJECTS_SQL = f"""WITH {STAGED_ORDERS_CTES}
+SELECT *, {_REASON} AS reason FROM staged WHERE {_REASON} IS NOT NULL"""
