@@ -52,9 +52,11 @@ def upsert(
     matched = F.col("_matched").isNotNull()
     diff = changed([F.col(a) for a in attrs], [F.col(f"_new_{a}") for a in attrs])
     restamp = matched & (diff if touch == "changed" else F.lit(True))
+    # stamp first: the comparison must see the old values before they are overwritten
+    updated = updated.withColumn(stamp_col, F.when(restamp, stamp).otherwise(F.col(stamp_col)))
     for a in attrs:
         updated = updated.withColumn(a, F.when(matched, F.col(f"_new_{a}")).otherwise(F.col(a)))
-    updated = updated.withColumn(stamp_col, F.when(restamp, stamp).otherwise(F.col(stamp_col))).select(*columns)
+    updated = updated.select(*columns)
 
     new_rows = batch.select(*key, *attrs).join(target.select(*key), key, "left_anti")
     if id_col is not None:

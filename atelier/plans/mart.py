@@ -155,7 +155,8 @@ class Mart:
         self.spark = store.spark
 
     def mart(self) -> DataFrame:
-        return self.store.read(MART_TABLE, MART)
+        """The current mart, every column carrying its description."""
+        return with_descriptions(self.store.read(MART_TABLE, MART))
 
     def log(self) -> DataFrame:
         return self.store.read(LOG_TABLE, LOG)
