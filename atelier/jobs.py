@@ -650,3 +650,26 @@ def predict_completion_days(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(wh.customers().select("customer_id", *S.CUSTOMER_KEY), "customer_id")
     )
     return natural.select(*S.FACT_NATURAL_KEY, "predicted_days")
+
+
+# -- streaming --------------------------------------------------------------------------
+
+def stream_feed_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact, in natural terms, after streaming the external feed into an empty warehouse."""
+    from atelier.streaming.ingest import stream_orders
+
+    wh = new_warehouse(spark, "stream-feed")
+    stream_orders(spark, source_dir, wh, f"{wh.store.root}/_streams", ["feed_orders"])
+    return wh.natural_fact().select(*NATURAL_FACT)
+
+
+def stream_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart, in natural terms, after streaming all four order tables with a refresh per micro-batch."""
+    from atelier.streaming.ingest import stream_orders
+
+    wh = new_warehouse(spark, "stream-report")
+    mart = Mart(wh.store)
+    mart.recreate()
+    stream_orders(spark, source_dir, wh, f"{wh.store.root}/_streams", list(S.ORDER_TABLES), mart=mart)
+    cols = [c for c in S.REPORT_COLUMNS if c not in ("customer_id", "top_craftsman_id")]
+    return mart.mart().select(*cols)

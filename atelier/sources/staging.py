@@ -28,25 +28,29 @@ def latest_rows(orders: DataFrame) -> DataFrame:
     return orders.withColumn("_latest", latest).where(F.col("extracted_at") == F.col("_latest")).drop("_latest")
 
 
-def conformed_sources(sources: Sources, cutoff: datetime | None = None, latest: bool = True) -> dict[str, DataFrame]:
-    """The four systems as 19-column rows plus ``extracted_at``, keyed by order table.
+def conformed_sources(
+    sources: Sources, cutoff: datetime | None = None, latest: bool = True, systems: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """The systems as 19-column rows plus ``extracted_at``, keyed by order table.
 
     With ``latest`` each order table is first reduced to its orders' latest
-    extraction; without it every extraction is conformed.
+    extraction; without it every extraction is conformed.  Only the order
+    tables in ``systems`` (default: all four) and their entity tables are read.
     """
 
     def orders(name: str) -> DataFrame:
         df = sources.orders(name, cutoff)
         return latest_rows(df) if latest else df
 
-    return {
-        "wide_orders": conform_wide(orders("wide_orders")),
-        "catalog_orders": conform_catalog(orders("catalog_orders"), sources.table("catalog_products")),
-        "shop_orders": conform_shop(
+    builders = {
+        "wide_orders": lambda: conform_wide(orders("wide_orders")),
+        "catalog_orders": lambda: conform_catalog(orders("catalog_orders"), sources.table("catalog_products")),
+        "shop_orders": lambda: conform_shop(
             orders("shop_orders"), sources.table("shop_craftsmen"), sources.table("shop_customers")
         ),
-        "feed_orders": conform_feed(orders("feed_orders"), sources.table("feed_customers")),
+        "feed_orders": lambda: conform_feed(orders("feed_orders"), sources.table("feed_customers")),
     }
+    return {name: builders[name]() for name in (systems or S.ORDER_TABLES)}
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -69,9 +73,8 @@ def stage_orders(
     aggregates map-side first, so a hot craftsman's copies shrink before the
     shuffle.
     """
-    conformed = conformed_sources(sources, cutoff)
-    names = systems or S.ORDER_TABLES
-    rows = union_all([conformed[n].select(*S.ORDER_COLUMNS) for n in names])
+    conformed = conformed_sources(sources, cutoff, systems=systems)
+    rows = union_all([df.select(*S.ORDER_COLUMNS) for df in conformed.values()])
     if normalize:
         rows = rows.withColumn("order_status", normalize_status("order_status"))
     return rows.distinct()
