@@ -673,3 +673,10 @@ def stream_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     stream_orders(spark, source_dir, wh, f"{wh.store.root}/_streams", list(S.ORDER_TABLES), mart=mart)
     cols = [c for c in S.REPORT_COLUMNS if c not in ("customer_id", "top_craftsman_id")]
     return mart.mart().select(*cols)
+
+
+def refresh_mart_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart as the original refresh statement leaves it after the end-2023 and end-2025 runs."""
+    from atelier.plans.literal import refresh_mart_literal as literal
+
+    return literal(spark, source_dir, [END_2023, END_2025])
