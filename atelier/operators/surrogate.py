@@ -4,7 +4,7 @@
 Instead rows are range-partitioned and sorted by key, materialised with their
 partition index and in-partition position, and each partition's offset is the
 number of rows in the partitions before it.  Only one count per partition
-reaches the driver.  The result equals ``start + row_number() OVER (ORDER BY
+reaches the Spark driver.  The result equals ``start + row_number() OVER (ORDER BY
 key)``.
 """
 
