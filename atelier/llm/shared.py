@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from atelier.plans.store import new_run_dir
 
+#: Ids of up to so many rows are sent to all executors; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
+
 
 def documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Id and text alone, whatever else the table holds.
@@ -26,6 +29,12 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is among the chosen ones."""
+    ids = keep(chosen.select("doc_id").distinct(), "chosen-ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi").select(docs.columns)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder for files that tasks write themselves, in the shared folder."""
     path = new_run_dir(spark, name)
