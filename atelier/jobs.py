@@ -322,7 +322,7 @@ def extract_delta(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(wh.products().select("product_id", "product_name", "product_description"), "product_id")
         .join(wh.customers().select("customer_id", *S.CUSTOMER_KEY), "customer_id")
     )
-    return natural.select(*NATURAL_FACT, "product_type", "product_price", report_period("order_created_date").alias("report_period"))
+    return natural.select(*NATURAL_FACT, "product_type", report_period("order_created_date").alias("report_period"))
 
 
 def changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:

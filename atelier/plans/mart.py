@@ -177,7 +177,10 @@ class Mart:
         return customer_report(facts, products, customers), touched
 
     def refresh(self, wh: Warehouse) -> RefreshResult:
-        watermark = self.watermark()
+        return self._bring_up_to_date(wh, self.mart(), self.watermark())
+
+    def _bring_up_to_date(self, wh: Warehouse, mart: DataFrame, watermark: datetime, new_log: bool = False) -> RefreshResult:
+        """Recompute what changed since ``watermark``, check it, and only then publish it with the log."""
         fact, customers, products = wh.fact(), wh.customers(), wh.products()
         newest = newest_change(fact, customers, products, watermark)
         if newest is None:
@@ -185,7 +188,6 @@ class Mart:
 
         report, _ = self.recompute(wh, watermark)
         report = report.persist(StorageLevel.MEMORY_AND_DISK)
-        mart = self.mart()
         key = S.REPORT_KEY
 
         updated = mart.select("id", *key).join(report, key, "inner").select(*S.MART_COLUMNS)
@@ -207,6 +209,8 @@ class Mart:
         )
         require_constraints(nxt.select("id"), [], ["id"], MART_TABLE)
         self.store.write(MART_TABLE, with_descriptions(nxt), MART, partition_by=["report_period"])
+        if new_log:
+            self.store.create_empty(LOG_TABLE, LOG)
         self.append_log(newest)
         nxt.unpersist()
         report.unpersist()
@@ -218,6 +222,13 @@ class Mart:
         self.store.append(LOG_TABLE, row, LOG)
 
     def rebuild(self, wh: Warehouse) -> RefreshResult:
-        """Recreate mart and log, then refresh from the empty log: every fact counts."""
-        self.recreate()
-        return self.refresh(wh)
+        """Replace mart and log by ones computed from every fact.
+
+        Readers keep the old mart until the new one is complete and has passed its checks.
+        """
+        empty = self.spark.createDataFrame([], MART)
+        floor = instant(watermark_of(self.spark.createDataFrame([], LOG)).first()["watermark_us"])
+        result = self._bring_up_to_date(wh, empty, floor, new_log=True)
+        if result.new_watermark is None:
+            self.recreate()
+        return result

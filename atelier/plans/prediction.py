@@ -23,7 +23,6 @@ CANDIDATES: dict[str, list[str]] = {
     "craftsman": ["craftsman_id"],
     "type_craftsman": ["product_type", "craftsman_id"],
 }
-MIN_SUPPORT = 20
 
 
 def labelled(lines: DataFrame) -> DataFrame:
@@ -35,10 +34,9 @@ def fit(train: DataFrame, group: list[str]) -> dict:
     overall = train.agg(F.median("days").alias("m")).first()["m"]
     if not group:
         return {"group": group, "overall": overall, "medians": None, "type": None}
-    medians = train.groupBy(*group).agg(F.median("days").alias("m"), F.count(F.lit(1)).alias("n"))
-    medians = medians.where(F.col("n") >= MIN_SUPPORT) if len(group) > 1 else medians
+    medians = train.groupBy(*group).agg(F.median("days").alias("m"))
     by_type = train.groupBy("product_type").agg(F.median("days").alias("m_type"))
-    return {"group": group, "overall": overall, "medians": medians.drop("n"), "type": by_type}
+    return {"group": group, "overall": overall, "medians": medians, "type": by_type}
 
 
 def predict(model: dict, rows: DataFrame) -> DataFrame:

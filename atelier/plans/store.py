@@ -20,7 +20,6 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +31,13 @@ _VERSION = "v="
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is missing and Spark runs in local mode (one machine, so
-    every executor sees the same disk) a private temporary folder is used; on a
-    cluster a missing setting is an error.
+    Where it is not set, a folder in Spark's warehouse is used, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="atelier-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -126,7 +122,7 @@ class TableStore:
         return self.write(name, self.spark.createDataFrame([], schema), schema)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
-        """Append rows to the current snapshot of a log table (creating it if needed)."""
+        """Append a run's few rows to the current snapshot of a log table (creating it if needed)."""
         path = self.current_path(name)
         if path is None:
             self.create_empty(name, schema)

@@ -168,9 +168,12 @@ class Warehouse:
         return result
 
     def _quarantine(self, rejects: DataFrame, load_ts: datetime) -> int:
+        """Replace the rejects of this load time, so that a repeated load leaves them as they were."""
+        this_load = F.col("load_dttm") == F.lit(load_ts).cast("timestamp")
         rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp"))
-        written = self.store.append("quarantine", rows, QUARANTINE)
-        return written.where(F.col("load_dttm") == F.lit(load_ts).cast("timestamp")).count()
+        earlier = self.store.read("quarantine", QUARANTINE).where(~this_load)
+        written = self.store.write("quarantine", earlier.unionByName(rows.select(earlier.columns)), QUARANTINE)
+        return written.where(this_load).count()
 
     def _merge_dimension(
         self, dim: Dimension, good: DataFrame, load_ts: datetime, touch: str
@@ -199,10 +202,9 @@ class Warehouse:
             .withColumn("order_month", report_period("order_created_date"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        # the batch is unique on the fact key by construction; check its NOT NULL columns
-        # and count its keys and candidates in the same pass
+        # a NULL or a repeated key refuses the write
         counts = require_constraints(
-            batch, S.FACT_ID_KEY, [], FACT_TABLE, {"kept": F.lit(True)}
+            batch, S.FACT_ID_KEY, S.FACT_ID_KEY, FACT_TABLE, {"kept": F.lit(True)}
         )
         candidates = int(batch.agg(F.sum(CANDIDATES)).first()[0] or 0)
 
@@ -238,6 +240,9 @@ class Warehouse:
         }
 
     def _report(self, result: LoadResult) -> None:
+        """Log what a load did; a repetition of a completed load changes nothing and adds nothing."""
+        if not self.load_report().where(F.col("load_dttm") == F.lit(result.load_ts).cast("timestamp")).isEmpty():
+            return
         rows = [
             (result.load_ts, name, t["kept"], t["dropped"], t["inserted"], t["updated"], result.rejected)
             for name, t in result.tables.items()

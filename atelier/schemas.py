@@ -133,29 +133,27 @@ MART_COLUMNS = [f.name for f in MART.fields]
 
 #: what each mart column means, attached to the column as its comment
 MART_DESCRIPTIONS = {
-    "id": "Unique identifier of the report row",
-    "customer_id": "Customer identifier",
-    "customer_name": "Customer full name",
-    "customer_address": "Customer address",
-    "customer_birthday": "Customer date of birth",
-    "customer_email": "Customer e-mail",
-    "total_spent": "Amount the customer spent in the month",
-    "platform_earnings": "Platform income from the customer's orders in the month (10% of total_spent)",
-    "count_order": "Number of the customer's orders in the month",
-    "avg_order_price": "Average price of one of the customer's orders in the month",
-    "median_time_order_completed": "Median days from order creation to completion in the month",
-    "top_product_category": "The customer's most popular product category in the month",
-    "top_craftsman_id": "Identifier of the customer's most popular craftsman (any one on a tie)",
-    "count_order_created": "Number of orders created in the month",
-    "count_order_in_progress": "Number of orders in progress in the month",
-    "count_order_delivery": "Number of orders in delivery in the month",
-    "count_order_done": "Number of completed orders in the month",
-    "count_order_not_done": "Number of orders not completed in the month",
-    "report_period": "Report period (year and month)",
+    "id": "Number given to the row when it first appeared; refreshes keep it",
+    "customer_id": "Warehouse id of the customer (customer dimension)",
+    "customer_name": "Name as the customer dimension has it now",
+    "customer_address": "Latest known address, also for past months",
+    "customer_birthday": "Birthday as the customer dimension has it now",
+    "customer_email": "E-mail address, matched exactly: other capitals make another customer",
+    "total_spent": "Sum of product prices over all orders created in report_period, whatever their status",
+    "platform_earnings": "A tenth of total_spent, rounded half up after summing",
+    "count_order": "Orders created in report_period; an order is one unit of one product",
+    "avg_order_price": "total_spent divided by count_order, rounded half up",
+    "median_time_order_completed": "Exact median of days from creation to completion; NULL if no order has a completion date",
+    "top_product_category": "Product type with the most orders in report_period; of equal ones the alphabetically first",
+    "top_craftsman_id": "Craftsman with the most orders over all months of this customer; of equal ones the smallest id",
+    "count_order_created": "Orders of report_period whose status is now 'created'",
+    "count_order_in_progress": "Orders of report_period whose status is now 'in_progress'",
+    "count_order_delivery": "Orders of report_period whose status is now 'delivery'",
+    "count_order_done": "Orders of report_period whose status is now 'done'",
+    "count_order_not_done": "Orders of report_period with any other known status than 'done'",
+    "report_period": "Month in which the orders were created, as YYYY-MM",
 }
 
-WATERMARK_LOG = T.StructType([T.StructField("load_dttm", T.TimestampType(), False)])
-
 # Canonical order statuses and the raw spellings folded into them.
 STATUS_CREATED = "created"
 STATUS_IN_PROGRESS = "in_progress"

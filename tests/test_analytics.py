@@ -45,7 +45,7 @@ def test_heavy_hitters_found_with_bounded_error(spark):
     # made-up skewed counts: item 7 holds a third of all rows
     rows = [(7,)] * 3000 + [(i % 500 + 100,) for i in range(6000)]
     df = spark.createDataFrame(rows, "craftsman_id long").repartition(6)
-    est = {r["craftsman_id"]: r["orders"] for r in approx_top_craftsmen(df, share=0.001, top=50).collect()}
+    est = {r["craftsman_id"]: r["orders"] for r in approx_top_craftsmen(df, top=50).collect()}
     n = len(rows)
     assert 7 in est and 3000 - est[7] <= 0.001 * n
     exact = {}

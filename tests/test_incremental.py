@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from atelier import jobs
@@ -9,6 +10,8 @@ from atelier import schemas as S
 from atelier.plans.mart import Mart
 from atelier.plans.report import customer_report
 from atelier.plans.store import TableStore, new_run_dir
+from atelier.plans.warehouse import QUARANTINE
+from atelier.sources import Sources
 
 CUTOFFS = [
     datetime(2023, 6, 30, 23, 59, 59, tzinfo=timezone.utc),
@@ -47,6 +50,33 @@ def test_reload_of_the_same_batch_changes_nothing(spark, tiny_dir):
         assert r["rows_before"] == r["rows_after"] and r["restamped"] == 0 and r["changed_ids"] == 0
 
 
+def test_repeated_load_leaves_rejects_and_report_alone(spark, tiny_dir):
+    wh = jobs.new_warehouse(spark, "repeated-load")
+    states = []
+    for _ in range(2):
+        wh.load(Sources(spark, tiny_dir), load_ts=CUTOFFS[2])
+        states.append([sorted(map(str, df.collect())) for df in (wh.store.read("quarantine", QUARANTINE), wh.load_report())])
+    assert states[0] == states[1] and states[0][0]
+
+
+def test_refused_rebuild_keeps_the_old_mart(spark, tiny_dir):
+    wh = jobs.warehouse_by_batch(spark, tiny_dir, CUTOFFS[:1], "refused-rebuild")
+    mart = Mart(wh.store)
+    mart.rebuild(wh)
+    rows, log = mart.mart().count(), mart.log().collect()
+    customers = wh.customers()
+    wh.store.write("d_customer", customers.withColumn("customer_birthday", F.lit(None).cast("date")), customers.schema)
+    with pytest.raises(Exception, match="customer_birthday"):
+        mart.rebuild(wh)
+    assert rows > 0 and mart.mart().count() == rows and mart.log().collect() == log
+
+
+def test_delta_columns(spark, tiny_dir):
+    delta = jobs.extract_delta(spark, tiny_dir)
+    assert len(set(delta.columns)) == len(delta.columns) == 12
+    assert delta.columns[-2:] == ["product_type", "report_period"] and delta.count() > 0
+
+
 def test_rerun_after_stop_converges(spark, tiny_dir):
     stopped = jobs.rerun_after_stop(spark, tiny_dir)
     clean = jobs.refresh_mart(spark, tiny_dir, [jobs.END_2023, jobs.END_2025])
