@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.shared import documents, keep
-from atelier.llm.tokens import encoder
+from atelier.llm.tokens import encoded
 
 #: Ends each document.
 END_ID = 0
@@ -38,16 +39,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: bool
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, drops_space=True).encode
-        for batch in batches:
+        documents_ids = encoded(batches, tokenizer, drops_space=True)
+        while group := list(islice(documents_ids, 256)):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in group:
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=False)]
+            arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier.llm.shared import documents, located, new_folder
-from atelier.llm.tokens import encoder
+from atelier.llm.tokens import encoded
 
 BLOCK_IDS = 8192
 FITTING_SHARE = 0.97
@@ -120,9 +120,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> list[tuple[str
     end = END_ID.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, drops_space=False).encode
         part = TaskContext.get().partitionId()
-        rows = ((i, encode(t.as_py()) + end) for b in batches for i, t in zip(b["doc_id"].to_pylist(), b["text"], strict=True))
+        rows = ((doc_id, ids + end) for doc_id, ids in encoded(batches, tokenizer, drops_space=False))
         first = next(rows, None)
         if first is None:
             return

@@ -2,19 +2,29 @@
 
 Web text repeats its words, so each worker process remembers the ids of the pieces it has
 met.  A text is cut only where the tokenizer itself always cuts: before a single space or line
-feed that stands between two other characters.  The ids are therefore those of the whole text.
+feed that stands between two other characters, and between a letter and the punctuation that ends
+a piece.  The ids are therefore those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces one worker process remembers; later new ones are encoded each time they occur.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
+#: Characters of short texts that are encoded together.
+GROUP_CHARS = 500_000
+#: New pieces in one call of the tokenizer, whose time grows with the square of the special tokens in a text.
+MARKED_PIECES = 200
+#: Punctuation cut off the end of a word.  An apostrophe may belong to it, and "<" may begin a special token's name.
+_ENDING = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 class TextEncoder:
@@ -53,43 +63,78 @@ class TextEncoder:
             return None
         return {"\0": "\n", "\1": "", " ": " "}[kind] + rest
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes | None]:
-        """Ids of pieces not met before, all encoded in one call with a special token between them."""
-        new = dict.fromkeys(p for p in pieces if p not in self._known)
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """A piece as a word and the punctuation after it, where it is both."""
+        word = piece.rstrip(_ENDING)
+        if len(word) == len(piece) or not word[-1:].isalpha():
+            return (piece,)
+        return word, ("" if self._drops_space else "\1") + piece[len(word) :]
+
+    def _learn(self, pieces: set[str]) -> dict[str, bytes | None]:
+        """Ids of pieces not met before, encoded many at a time with a special token between them."""
+        cut = {piece: self._parts(piece) for piece in pieces}
+        new: dict[str, bytes | None] = dict.fromkeys(set(chain.from_iterable(cut.values())).difference(self._known))
         joined = []
-        for piece in new:
-            original = self._original(piece)
+        for part in new:
+            original = self._original(part)
             if original is None:
                 continue
             if "<" in original or not original:
-                new[piece] = self._whole(original)
+                new[part] = self._whole(original)
             else:
-                joined.append((piece, original))
-        if joined:
-            ids = np.array(self._marked.encode(self._mark.join(o for _, o in joined), add_special_tokens=False).ids, "<u4")
+                joined.append((part, original))
+        for first in range(0, len(joined), MARKED_PIECES):
+            some = joined[first : first + MARKED_PIECES]
+            text = self._mark.join([original for _, original in some])
+            ids = np.array(self._marked.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self._mark_id), len(ids)).tolist()
             raw, start = ids.tobytes(), 0
-            for (piece, _), end in zip(joined, ends, strict=True):
-                new[piece] = raw[4 * start : 4 * end]
+            for (part, _), end in zip(some, ends, strict=True):
+                new[part] = raw[4 * start : 4 * end]
                 start = end + 1
+        for piece, parts in cut.items():
+            if len(parts) == 2:
+                word, ending = (new[p] if p in new else self._known[p] for p in parts)
+                new[piece] = None if word is None or ending is None else word + ending
         if len(self._known) + len(new) <= REMEMBERED_PIECES:
             self._known.update(new)
         return new
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        pieces = self._pieces(text)
-        found = list(map(self._known.get, pieces))
-        if None in found:
-            new = self._learn(pieces)
-            found = [new[p] if f is None and p in new else f for p, f in zip(pieces, found, strict=True)]
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        split = list(map(self._pieces, texts))
+        unknown = set(chain.from_iterable(split)).difference(self._known)
+        new = self._learn(unknown) if unknown else {}
+        out = []
+        for text, pieces in zip(texts, split, strict=True):
+            found = list(map(self._known.get, pieces))
             if None in found:
-                return self._whole(text)
-        return b"".join(found)
+                found = [new.get(p) if f is None else f for p, f in zip(pieces, found, strict=True)]
+            out.append(self._whole(text) if None in found else b"".join(found))
+        return out
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str, drops_space: bool) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, with what it remembers."""
     return TextEncoder(path, drops_space)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], path: str, drops_space: bool) -> Iterator[tuple[int, bytes]]:
+    """Ids of each document of batches with doc_id and text, in their order."""
+    encode_all = encoder(path, drops_space).encode_all
+    for batch in batches:
+        doc_ids: list[int] = []
+        texts: list[str] = []
+        held = 0
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py())
+            held += len(texts[-1])
+            if held >= GROUP_CHARS:
+                yield from zip(doc_ids, encode_all(texts), strict=True)
+                doc_ids, texts, held = [], [], 0
+        if texts:
+            yield from zip(doc_ids, encode_all(texts), strict=True)
