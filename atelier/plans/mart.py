@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from atelier import schemas as S
 from atelier.operators.constraints import require_constraints
+from atelier.operators.materialize import materialize
 from atelier.operators.surrogate import number_rows
 from atelier.operators.upsert import max_id
 from atelier.plans.report import customer_report
@@ -97,46 +98,23 @@ def delta_rows(fact: DataFrame, customers: DataFrame, products: DataFrame, water
 
 
 def touched_customers(fact: DataFrame, customers: DataFrame, products: DataFrame, watermark: datetime) -> DataFrame:
-    """Distinct ids of customers whose report rows must be recomputed.
+    """Customers whose report rows must be recomputed, each with the newest load time among its changes.
 
     Each table is filtered on its own load time, so the filters reach the
-    Parquet scans; only the product test needs the fact, through a semi-join
-    against the (usually few) changed products.
+    Parquet scans; only the product test needs the fact, through a join
+    with the (usually few) changed products.
     """
     w = F.lit(watermark).cast("timestamp")
-    by_fact = fact.where(F.col("load_dttm") > w).select("customer_id")
-    by_customer = customers.where(F.col("load_dttm") > w).select("customer_id").join(
-        fact.select("customer_id"), "customer_id", "left_semi"
-    )
-    changed_products = products.where(F.col("load_dttm") > w).select("product_id")
-    by_product = fact.select("customer_id", "product_id").join(changed_products, "product_id", "left_semi").select(
-        "customer_id"
-    )
-    return by_fact.unionByName(by_customer).unionByName(by_product).distinct()
-
-
-def newest_change(fact: DataFrame, customers: DataFrame, products: DataFrame, watermark: datetime) -> datetime | None:
-    """The greatest load time among the delta's fact, customer and product rows; None if no row changed.
-
-    Equal to the maximum of ``greatest(fact, customer, product load time)``
-    over ``delta_rows``: every delta row has a component after the watermark,
-    so components at or before it never decide the maximum.  Each table is
-    filtered on its own, so the test reaches the scans.
-    """
-    w = F.lit(watermark).cast("timestamp")
-    by_fact = fact.where(F.col("load_dttm") > w).select("load_dttm")
+    by_fact = fact.where(F.col("load_dttm") > w).select("customer_id", "load_dttm")
     by_customer = (
         customers.where(F.col("load_dttm") > w)
+        .select("customer_id", "load_dttm")
         .join(fact.select("customer_id"), "customer_id", "left_semi")
-        .select("load_dttm")
-    )
-    by_product = (
-        products.where(F.col("load_dttm") > w)
-        .join(fact.select("product_id"), "product_id", "left_semi")
-        .select("load_dttm")
     )
+    changed_products = products.where(F.col("load_dttm") > w).select("product_id", "load_dttm")
+    by_product = fact.select("customer_id", "product_id").join(changed_products, "product_id").drop("product_id")
     changes = by_fact.unionByName(by_customer).unionByName(by_product)
-    return instant(changes.agg(F.unix_micros(F.max("load_dttm")).alias("m")).first()["m"])
+    return changes.groupBy("customer_id").agg(F.max("load_dttm").alias("load_dttm"))
 
 
 @dataclass
@@ -169,24 +147,23 @@ class Mart:
         self.store.create_empty(MART_TABLE, MART)
         self.store.create_empty(LOG_TABLE, LOG)
 
-    def recompute(self, wh: Warehouse, watermark: datetime) -> tuple[DataFrame, DataFrame]:
-        """(report rows of touched customers over their whole history, touched ids)."""
+    def recompute(self, wh: Warehouse, watermark: datetime) -> tuple[DataFrame, datetime | None]:
+        """Report rows of touched customers over their whole history, and the newest change (None if none)."""
         fact, customers, products = wh.fact(), wh.customers(), wh.products()
-        touched = touched_customers(fact, customers, products, watermark)
+        touched = materialize(touched_customers(fact, customers, products, watermark))
+        newest = instant(touched.agg(F.unix_micros(F.max("load_dttm")).alias("m")).first()["m"])
         facts = fact.join(touched, "customer_id", "left_semi")
-        return customer_report(facts, products, customers), touched
+        return customer_report(facts, products, customers), newest
 
     def refresh(self, wh: Warehouse) -> RefreshResult:
         return self._bring_up_to_date(wh, self.mart(), self.watermark())
 
     def _bring_up_to_date(self, wh: Warehouse, mart: DataFrame, watermark: datetime, new_log: bool = False) -> RefreshResult:
         """Recompute what changed since ``watermark``, check it, and only then publish it with the log."""
-        fact, customers, products = wh.fact(), wh.customers(), wh.products()
-        newest = newest_change(fact, customers, products, watermark)
+        report, newest = self.recompute(wh, watermark)
         if newest is None:
             return RefreshResult(watermark, None, 0, 0)
 
-        report, _ = self.recompute(wh, watermark)
         report = report.persist(StorageLevel.MEMORY_AND_DISK)
         key = S.REPORT_KEY
 

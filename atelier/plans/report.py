@@ -40,8 +40,8 @@ def _status_count(status: str) -> F.Column:
     return F.count_if(F.col("order_status") == F.lit(status))
 
 
-def monthly_measures(lines: DataFrame) -> DataFrame:
-    """Spend, fee, counts, mean price, median days and status counts per (customer, period)."""
+def monthly_measures(lines: DataFrame, *more: F.Column) -> DataFrame:
+    """Spend, fee, counts, mean price, median days and status counts per (customer, period), and ``more`` aggregates."""
     agg = lines.groupBy("customer_id", "report_period").agg(
         F.sum("product_price").alias("_total"),
         F.count(F.lit(1)).alias("count_order"),
@@ -51,6 +51,7 @@ def monthly_measures(lines: DataFrame) -> DataFrame:
         _status_count(S.STATUS_DELIVERY).alias("count_order_delivery"),
         _status_count(S.STATUS_DONE).alias("count_order_done"),
         F.count_if(F.col("order_status") != F.lit(S.STATUS_DONE)).alias("count_order_not_done"),
+        *more,
     )
     return (
         agg.withColumn("total_spent", money("_total"))
@@ -92,15 +93,21 @@ def customer_report(
     customers: DataFrame,
     ties: str = "first",
 ) -> DataFrame:
-    """One row per customer and report period over the given facts."""
+    """One row per customer and report period over the given facts.
+
+    Facts meet their products once: the top category is one of the monthly aggregates, and craftsmen are
+    counted over the facts alone.  Only ``ties='all'`` needs the category counts of their own.
+    """
     lines = order_lines(fact, products)
-    measures = monthly_measures(lines)
-    category = top_category(lines, ties).drop("n_orders")
-    craftsman = top_craftsman(lines, ties).drop("n_orders")
+    if ties == "all":
+        category = top_category(lines, ties).drop("n_orders")
+        measures = monthly_measures(lines).join(category, ["customer_id", "report_period"], "inner")
+    else:
+        measures = monthly_measures(lines, F.mode("product_type", deterministic=True).alias("top_product_category"))
+    craftsman = top_craftsman(fact, ties).drop("n_orders")
     people = customers.select("customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email")
     report = (
-        measures.join(category, ["customer_id", "report_period"], "inner")
-        .join(craftsman, "customer_id", "inner")
+        measures.join(craftsman, "customer_id", "inner")
         .join(people, "customer_id", "inner")
     )
     return report.select(*S.REPORT_COLUMNS)
