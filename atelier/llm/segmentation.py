@@ -5,8 +5,9 @@ A forward pass finds the best score up to every place.  A backward A* search the
 the beginning, with those scores as its exact estimate of what is left, so it only follows ways that
 belong to the result.
 
-No piece goes on over the beginning of a word or over a line feed.  The search therefore runs once for
-each different word, and the best segmentations of a text are the best combinations of its words'.
+No piece goes on over the beginning of a word or over a line feed.  The forward pass therefore runs once
+for each different word and also tells what the word's second way would cost.  A text's best segmentations
+differ only in the words where that is least, so the search runs for these words alone.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import chain, product
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -25,8 +28,15 @@ from sentencepiece import SentencePieceProcessor
 from atelier.llm.shared import documents
 
 #: Words one worker process remembers; later new ones are searched each time they occur.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+#: Words whose several ways one worker process remembers.
+REMEMBERED_SEARCHES = 50_000
 _SPACE = "▁"
+_NONE = float("-inf")
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, "<u4").tobytes()
 
 
 class Segmenter:
@@ -49,9 +59,14 @@ class Segmenter:
                 self._pieces[piece] = (i, model.get_score(i))
                 self._text.append(piece.replace(_SPACE, " ").encode())
         self._longest = max(map(len, self._pieces))
+        self._joined = {piece[at : at + 2] for piece in self._pieces for at in range(len(piece) - 1)}
         # a character that is no piece is spelt in bytes, which is worse than any piece
         self._spelt = min(score for _, score in self._pieces.values() if score > -1e8) - 10
-        self._known: dict[str, tuple[float, list[tuple[float, bytes]]]] = {}
+        # every piece with its score and ids, and every beginning of one with no score
+        self._table: dict[str, tuple[float | None, tuple[int, ...]]] = {p[:end]: (None, ()) for p in self._pieces for end in range(2, len(p))}
+        self._table |= {piece: (score, (i,)) for piece, (i, score) in self._pieces.items()}
+        self._known: dict[str, tuple[float, float, bytes]] = {}
+        self._ways = lru_cache(REMEMBERED_SEARCHES)(self.word)
 
     def _steps(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Pieces that end at a place: where they begin, their score and their ids."""
@@ -59,9 +74,12 @@ class Segmenter:
             if found := self._pieces.get(word[start:end]):
                 yield start, found[1], (found[0],)
             elif start == end - 1:
-                yield start, self._spelt, tuple(self._bytes[b] for b in word[start].encode())
+                yield start, self._spelt, self._spell(word[start])
+
+    def _spell(self, char: str) -> tuple[int, ...]:
+        return tuple(self._bytes[b] for b in char.encode())
 
-    def word(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+    def word(self, word: str) -> list[tuple[float, bytes]]:
         """The best ways to cut a word, best first; of equal ones that with the smaller ids from the end."""
         steps = [[], *(list(self._steps(word, end)) for end in range(1, len(word) + 1))]
         best = [0.0]
@@ -71,16 +89,53 @@ class Segmenter:
         while waiting and len(out) < self.n:
             _, ids, place, score = heapq.heappop(waiting)
             if not place:
-                out.append((score, ids[::-1]))
+                out.append((score, _packed(ids[::-1])))
                 continue
             for start, more, new in steps[place]:
                 heapq.heappush(waiting, (-(best[start] + more + score), ids + new[::-1], start, more + score))
         return out
 
-    def _learn(self, word: str) -> tuple[float, list[tuple[float, bytes]]]:
-        """A word's ways, and what the second costs against the first."""
-        ways = [(score, b"".join(i.to_bytes(4, "little") for i in ids)) for score, ids in self.word(word)]
-        found = (ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"), ways)
+    def _best(self, word: str) -> tuple[float, float, bytes]:
+        """What the second way to cut a word costs against the first; the first one's score and ids.
+
+        The second way leaves the first, seen from the end, at one place.  The two best scores up to each
+        place therefore tell its cost without a search.
+        """
+        table, size = self._table, len(word)
+        best, second = [0.0] + [_NONE] * size, [_NONE] * (size + 1)
+        came, taken = [0] * (size + 1), [()] * (size + 1)
+        for start in range(size):
+            here = best[start]
+            for end in range(start + 1, size + 1):
+                found = table.get(word[start:end])
+                if found is None:
+                    if end > start + 1:
+                        break
+                    found = table[word[start]] = (self._spelt, self._spell(word[start]))
+                score, ids = found
+                if score is None:
+                    continue
+                total = here + score
+                if total > best[end] or (total == best[end] and ids[-1] < taken[end][-1]):
+                    second[end], best[end], came[end], taken[end] = best[end], total, start, ids
+                elif total > second[end]:
+                    second[end] = total
+        place, gap, parts = size, -_NONE, []
+        while place:
+            gap = min(gap, best[place] - second[place])
+            parts.append(taken[place])
+            place = came[place]
+        return gap, best[-1], _packed(chain.from_iterable(reversed(parts)))
+
+    def _learn(self, word: str) -> tuple[float, float, bytes]:
+        """As `_best`, from parts between which no piece goes on, and remembered."""
+        if not all(map(self._joined.__contains__, map(add, word, word[1:]))):
+            cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self._joined]
+            parts = [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+            gaps, scores, ids = zip(*(self._known.get(p) or self._learn(p) for p in parts), strict=True)
+            found = (min(gaps), sum(scores), b"".join(ids))
+        else:
+            found = self._best(word)
         if len(self._known) < REMEMBERED_WORDS:
             self._known[word] = found
         return found
@@ -102,18 +157,20 @@ class Segmenter:
         if not text:
             return [(0.0, b"")]
         known, learn = self._known, self._learn
-        found = [known.get(w) or learn(w) for w in self._words(text)]
-        ids, total = [f[1][0][1] for f in found], sum(f[1][0][0] for f in found)
+        words = self._words(text)
+        found = [known.get(w) or learn(w) for w in words]
+        ids, total = [f[2] for f in found], sum(f[1] for f in found)
         # other words than these can only be cut otherwise in worse segmentations
         turned = heapq.nsmallest(self.n - 1, range(len(found)), key=lambda i: (found[i][0], i))
+        cuts = [self._ways(words[i]) for i in turned]
         ways = [
-            (sum(found[i][1][0][0] - found[i][1][k][0] for i, k in zip(turned, choice, strict=True)), choice)
-            for choice in product(*(range(len(found[i][1])) for i in turned))
+            (sum(cut[0][0] - cut[k][0] for cut, k in zip(cuts, choice, strict=True)), choice)
+            for choice in product(*(range(len(cut)) for cut in cuts))
         ]
         out = []
         for cost, choice in heapq.nsmallest(self.n, ways):
-            for i, k in zip(turned, choice, strict=True):
-                ids[i] = found[i][1][k][1]
+            for i, cut, k in zip(turned, cuts, choice, strict=True):
+                ids[i] = cut[k][1]
             out.append((total - cost, b"".join(ids)))
         return out
 
