@@ -9,6 +9,8 @@ skewed join.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         F.col(a).isNotNull() & F.col(b).isNotNull()
     )
     now, state = _fixed(pairs, f"{folder}/0")
-    for turn in range(1, 200):
+    for turn in count(1):
         both = now.unionByName(now.select(F.col("to").alias("node"), F.col("node").alias("to")))
         nearest = both.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("node", "low"))
         larger = both.join(nearest, "node").where("to > node").select(F.col("to").alias("node"), F.col("low").alias("to"))

@@ -4,13 +4,10 @@ A record is a (source, customer_id) pair.  Two records link when they share
 an e-mail (trimmed, lower-cased) or a name (trimmed, lower-cased) together
 with a birthday; NULLs never link.  People are the connected components.
 
-Records and link values form a bipartite graph, so no pair of records is
-ever materialised: a popular e-mail shared by many records is one vertex
-with many edges, not a clique.  Components are found by min-label
-propagation: each link value takes the smallest label of its records, each
-record the smallest label of its link values, until nothing changes.  Every
-round is two map-side aggregations; labels are checkpointed each round so
-the lineage does not grow with the number of rounds.
+Each record is joined to the smallest record with the same link value, so no
+pair of records beyond that is ever made: a popular e-mail shared by many
+records is a star around one of them, not a clique.  The number of rounds to
+find the components grows with the logarithm of the longest chain of records.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.operators.components import connected_components
 from atelier.operators.materialize import materialize
 from atelier.operators.surrogate import number_rows
 
@@ -42,27 +40,15 @@ def connected_records(records: DataFrame, edges: DataFrame) -> DataFrame:
     numbered = number_rows(records.select("source", "customer_id").distinct(), ["source", "customer_id"], "rid")
     numbered = materialize(numbered)
     graph = materialize(edges.join(numbered, ["source", "customer_id"]).select("rid", "link"))
-    labels = numbered.select("rid", F.col("rid").alias("label"))
-    while True:
-        link_label = graph.join(labels, "rid").groupBy("link").agg(F.min("label").alias("label"))
-        offered = graph.join(link_label, "link").groupBy("rid").agg(F.min("label").alias("offer"))
-        nxt = materialize(
-            labels.join(offered, "rid", "left").select(
-                "rid", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
-            )
-        )
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.select("rid", "label")
-        if changed == 0:
-            break
+    first = graph.groupBy("link").agg(F.min("rid").alias("first"))
+    people = connected_components(graph.join(first, "link"), "rid", "first")
+    labels = numbered.join(people.withColumnRenamed("node", "rid"), "rid", "left").select(
+        "source", "customer_id", F.coalesce("component", "rid").alias("label")
+    )
     person = numbered.select(
         F.col("rid").alias("label"), F.col("source").alias("person_source"), F.col("customer_id").alias("person_customer_id")
     )
-    return (
-        numbered.join(labels, "rid")
-        .join(person, "label")
-        .select("source", "customer_id", "person_source", "person_customer_id")
-    )
+    return labels.join(person, "label").select("source", "customer_id", "person_source", "person_customer_id")
 
 
 def resolve_customer_identities(conformed: DataFrame) -> DataFrame:
