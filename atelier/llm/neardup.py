@@ -6,6 +6,9 @@ in a crowded region neighbours agree on more values than in an empty one, so the
 Neighbours with similar signatures join a cluster of candidates, and within a cluster documents are
 linked by their full shingle sets.
 
+Where a cluster is too large for one task, an exact join finds the links still missing: two similar documents have one of their rarest
+shingles in common.  Each pair found so is confirmed on full shingle sets.
+
 Documents with equal shingle sets are reduced to one first, so thousands of copies cost no more
 than one document.
 """
@@ -18,10 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.llm.shared import documents, keep
+from atelier.llm.shared import BROADCAST_IDS, documents, keep, only
 from atelier.llm.text import blocks, mix, prefix_hash, span_hash, utf8, window_hash, words
 from atelier.operators.components import connected_components
 
@@ -37,9 +40,13 @@ NEIGHBOURS = 8
 #: Share of equal signature values that makes neighbours candidates: five standard deviations below `SIMILAR`.
 LIKELY = 0.56
 #: Shingles that one task links at once.  A larger cluster is cut into runs of similar documents, in
-#: `RUN_ORDERS` of the sorted orders, so that documents parted in one order meet in another.
+#: `RUN_ORDERS` of the sorted orders; links between runs are found by the documents' rarest shingles.
 PART_SHINGLES = 3_000_000
 RUN_ORDERS = 8
+#: Shingles of the sample of documents that tells common shingles from rare ones.
+SAMPLE_SHINGLES = 4_000_000
+#: Documents with one shingle that one task pairs with all others that have it.
+SLICE = 20_000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -164,17 +171,17 @@ def _link_rows(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "first": ids[link(list(shingle_sets(raw, offsets)))]})
 
 
-def _link_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link runs of sorted rows: as many rows of a cluster as one task links at once."""
+def _link_runs(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """Link runs of sorted rows: as many rows of a cluster as have `most` shingles."""
     held: list[pd.DataFrame] = []
     size = 0
     for batch in batches:
         for _, rows in batch.groupby(["nth", "cluster"], sort=False):
             new = held and tuple(held[-1][["nth", "cluster"]].iloc[-1]) != tuple(rows[["nth", "cluster"]].iloc[0])
-            parts = (rows["n_shingles"].cumsum() + (0 if new else size)) // PART_SHINGLES
+            parts = (rows["n_shingles"].cumsum() + (0 if new else size)) // most
             for _, part in rows.groupby(parts):
                 more = int(part["n_shingles"].sum())
-                if held and (new or size + more > PART_SHINGLES):
+                if held and (new or size + more > most):
                     yield _link_rows(pd.concat(held))
                     held, size = [], 0
                 held.append(part)
@@ -183,20 +190,126 @@ def _link_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _link_rows(pd.concat(held))
 
 
+def sized(members: DataFrame) -> DataFrame:
+    """The members of clusters, and whether their cluster is too large for one task."""
+    sizes = members.groupBy("cluster").agg((F.sum("n_shingles") > PART_SHINGLES).alias("large"))
+    return keep(members.join(sizes, "cluster"), "near-members")
+
+
+def _joined(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some ids with the other columns of `ids`; few ids go to the texts, not the texts to them."""
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
+
+
 def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Edges doc_id, first between documents of a cluster that full shingle sets link.
 
-    `members` has doc_id, n_shingles, signature and cluster.
+    `members` has doc_id, n_shingles, signature, cluster and large.  All links of a cluster are found
+    unless it is large.
     """
     schema = "doc_id long, first long"
-    sizes = members.groupBy("cluster").agg((F.sum("n_shingles") > PART_SHINGLES).alias("large"))
-    sized = keep(members.join(sizes, "cluster"), "near-members")
-    whole = texts.join(sized.where("not large").select("doc_id", "cluster"), "doc_id")
-    orders = sized.where("large").withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1), F.lit(ORDERS // RUN_ORDERS))))
+    most = PART_SHINGLES
+    whole = _joined(texts, members.where("not large").select("doc_id", "cluster"))
+    orders = members.where("large").withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1), F.lit(ORDERS // RUN_ORDERS))))
     runs = texts.join(orders.select("doc_id", "n_shingles", "cluster", "nth", _turned()), "doc_id")
     runs = runs.repartitionByRange("nth", "cluster", "turned", "doc_id").sortWithinPartitions("nth", "cluster", "turned", "doc_id")
     edges = whole.groupBy("cluster").applyInPandas(_link_rows, schema)
-    return edges if sized.where("large").isEmpty() else edges.unionByName(runs.drop("turned").mapInPandas(_link_runs, schema))
+    return edges if members.where("large").isEmpty() else edges.unionByName(runs.drop("turned").mapInPandas(lambda rows: _link_runs(rows, most), schema))
+
+
+def common_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample have, sorted, and how many have each."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, offsets = utf8(batch["text"])
+            for a, b in blocks(offsets):
+                found = np.concatenate(list(shingle_sets(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(total // SAMPLE_SHINGLES + 1)) == 0)
+    counts = sample.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    found = counts.toArrow()
+    shingle, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(shingle)
+    return shingle[order], n[order]
+
+
+def rare_shingles(texts: DataFrame, total: int) -> DataFrame:
+    """The rarest shingles of each document, one of which any similar document has among its own.
+
+    `texts` has doc_id, text and group.  Returns shingle, doc_id, group, n (the document's shingles) and
+    rest (those from this one on, in the order from rare to common that all documents follow).
+    """
+    known = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, total))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, counts = known.value
+        for batch in batches:
+            raw, offsets = utf8(batch["text"])
+            ids, groups = batch["doc_id"].to_numpy(), batch["group"].to_numpy()
+            for a, b in blocks(offsets):
+                shingles, sizes, rests = [], [], []
+                for found in shingle_sets(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]):
+                    n = len(found)
+                    often = np.zeros(n, np.int64)
+                    if len(common):
+                        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                        often = np.where(common[at] == found, counts[at], 0)
+                    first = np.argsort(often, kind="stable")[: n - -(-SIMILAR * n // 100) + 1]
+                    shingles.append(found[first].view(np.int64))
+                    sizes.append(n)
+                    rests.append(n - np.arange(len(first)))
+                times = [len(x) for x in shingles]
+                columns = [np.concatenate(shingles), *(np.repeat(x, times) for x in (ids[a:b], groups[a:b], sizes)), np.concatenate(rests)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "doc_id", "group", "n", "rest"])
+
+    return texts.mapInArrow(rarest, "shingle long, doc_id long, group long, n long, rest long")
+
+
+def _possible(rows: DataFrame) -> DataFrame:
+    """Pairs a, b of documents in different groups that may be similar, by their rarest shingles.
+
+    `rows` are those of `rare_shingles`.  Two documents with n and m shingles need
+    SIMILAR / (100 + SIMILAR) * (n + m) in common, and their first common one has all others after it.
+    """
+    brief = (100 + SIMILAR) * F.col("rest") >= 2 * SIMILAR * F.col("n")  # can be the first in common with a larger document
+    one = Window.partitionBy("shingle")
+    rows = rows.withColumn("brief", brief).withColumns({"low": F.min("group").over(one), "high": F.max("group").over(one), "any": F.max("brief").over(one)})
+    rows = keep(rows.where("low < high and any").drop("low", "high", "any"), "rare-shingles")
+    # documents of a shingle's largest group are compared with those of other groups alone
+    groups = rows.groupBy("shingle", "group").agg(F.count("*").alias("size")).groupBy("shingle")
+    groups = groups.agg(F.max(F.struct("size", "group"))["group"].alias("main"), F.floor(F.sum("size") / SLICE + 1).cast("int").alias("slices"))
+    rows = rows.join(groups, "shingle").withColumn("other", F.col("group") != F.col("main"))
+    small = rows.where("brief").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices").cast("int"))
+    small = small.select("shingle", "slice", "other", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "rest", "group")))
+    large = rows.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    large = large.withColumn("other", F.explode(F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    pairs = small.join(large, ["shingle", "slice", "other"]).where(
+        (F.col("group_a") != F.col("group"))
+        & (F.struct("n_a", "doc_id_a") < F.struct("n", "doc_id"))
+        & ((100 + SIMILAR) * F.least("rest_a", "rest") >= SIMILAR * (F.col("n_a") + F.col("n")))
+    )
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def missing_links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Edges doc_id, first between all similar documents in different groups; `members` has doc_id, n_shingles and group."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for i in range(batch.num_rows):
+                x, y = (next(shingle_sets(*utf8(batch[c].slice(i, 1)))) for c in ("text_a", "text_b"))
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                near.append(100 * common >= SIMILAR * (len(x) + len(y) - common))
+            yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(near, pa.bool_())) for c in ("a", "b")], names=["doc_id", "first"])
+
+    total = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    pairs = keep(_possible(rare_shingles(_joined(texts, members.select("doc_id", "group")), total)), "possible-links")
+    chosen = only(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    first, second = (chosen.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    return pairs.join(first, "a").join(second, "b").mapInArrow(confirm, "doc_id long, first long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -214,7 +327,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = connected_components(candidates(distinct), "a", "b")
     members = distinct.select("doc_id", "n_shingles", "signature").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
     members = members.withColumnRenamed("component", "cluster").dropDuplicates(["doc_id"])
-    groups = connected_components(linked(texts, members), "doc_id", "first")
+    members = sized(members)
+    edges = keep(linked(texts, members), "links")
+    groups = connected_components(edges, "doc_id", "first")
+    open_ids = members.where("large").select("doc_id")
+    if not open_ids.isEmpty():
+        grouped = distinct.select("doc_id", "n_shingles").join(open_ids, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        grouped = keep(grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "open-groups")
+        more = keep(missing_links(texts, grouped), "missing-links")
+        if not more.isEmpty():
+            groups = connected_components(edges.unionByName(more), "doc_id", "first")
     named = sets.select("doc_id", "n_shingles", "shingle_set").join(firsts, "shingle_set", "left")
     result = named.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id"))

@@ -70,5 +70,21 @@ def test_parts_of_a_large_cluster_meet(corpus, monkeypatch):
     check(corpus([" ".join(words[:290] + [f"copy{i}"]) for i in range(120)]))
 
 
+def test_two_copies_too_long_for_one_task(corpus):
+    text = " ".join(map(str, range(1_600_000)))
+    rows = near_duplicates(corpus([f"{text} one", f"{text} other"])).collect()
+    assert [r.component_id for r in rows] == [10, 10]
+
+
+def test_similar_pairs_in_a_large_family(corpus, monkeypatch):
+    monkeypatch.setattr("atelier.llm.neardup.PART_SHINGLES", 4000)
+    rng = random.Random(5)
+    shared, texts = [str(rng.random()) for _ in range(150)], []
+    for _ in range(150):
+        own = [str(rng.random()) for _ in range(50)]
+        texts += [" ".join([*shared, *own[:k], *(str(rng.random()) for _ in range(50 - k))]) for k in (50, 28)]
+    check(corpus(texts))
+
+
 def test_empty_table(corpus):
     assert near_duplicates(corpus([])).collect() == []
