@@ -6,7 +6,8 @@ in a crowded region neighbours agree on more values than in an empty one, so the
 Neighbours with similar signatures join a cluster of candidates, and within a cluster documents are
 linked by their full shingle sets.
 
-Where a cluster is too large for one task, an exact join finds the links still missing: two similar documents have one of their rarest
+Where more documents share a prefix than are compared as neighbours, or a cluster is too large for one
+task, an exact join finds the links still missing: two similar documents have one of their rarest
 shingles in common.  Each pair found so is confirmed on full shingle sets.
 
 Documents with equal shingle sets are reduced to one first, so thousands of copies cost no more
@@ -35,7 +36,8 @@ SIMILAR = 75
 #: limit of similarity is missed by all orders in about 5 of a million cases.
 ORDERS, PREFIX = 32, 4
 SIGNATURE = ORDERS * PREFIX
-#: Following documents of an order that each is compared with.
+#: Following documents of an order that each is compared with.  Documents of a prefix that more share
+#: are also joined by their rarest shingles.
 NEIGHBOURS = 8
 #: Share of equal signature values that makes neighbours candidates: five standard deviations below `SIMILAR`.
 LIKELY = 0.56
@@ -102,25 +104,35 @@ def _turned() -> Column:
     return F.concat(F.expr(f"substring(signature, nth * {PREFIX} + 1)"), F.expr(f"substring(signature, 1, nth * {PREFIX})")).alias("turned")
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs a, b of neighbours with similar signatures, enough to hold each cluster together."""
+def places(sets: DataFrame) -> DataFrame:
+    """doc_id, nth, key and crowded for each order in which a document shares its key.
+
+    A key is crowded if more documents have it than are all compared with each other.
+    """
     placed = sets.select("doc_id", F.posexplode("keys").alias("nth", "key"))
-    shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    rows = placed.join(shared, "key").join(sets.select("doc_id", "signature"), "doc_id").select("key", _turned(), "doc_id")
+    shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return placed.join(shared.select("key", (F.col("n") > NEIGHBOURS + 1).alias("crowded")), "key")
+
+
+def candidates(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs a, b of neighbours with similar signatures: all of a key, or some of each document in a crowded one."""
+    rows = placed.join(sets.select("doc_id", "signature"), "doc_id").select("key", "crowded", _turned(), "doc_id")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, doc, values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SIGNATURE), np.uint8)
+        whole = np.zeros(0, bool)  # rows whose key is not crowded
         for batch in batches:
             # the last rows of a batch are compared with the first of the next
             old = len(key)
             key = np.concatenate([key, batch["key"].to_numpy()])
             doc = np.concatenate([doc, batch["doc_id"].to_numpy()])
+            whole = np.concatenate([whole, ~batch["crowded"].to_numpy(zero_copy_only=False)])
             new = np.frombuffer(b"".join(batch["turned"].to_pylist()), np.uint8)
             values = np.concatenate([values, new.reshape(-1, SIGNATURE)])
             found = []
             after, before = np.ones(len(key), bool), np.ones(len(key), bool)  # still without a pair
             for step in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
-                i = np.flatnonzero((key[step:] == key[:-step]) & (after[:-step] | before[step:]))
+                i = np.flatnonzero((key[step:] == key[:-step]) & (whole[step:] | after[:-step] | before[step:]))
                 i = i[i + step >= old]
                 i = i[(values[i] == values[i + step]).mean(1) >= LIKELY]
                 found.append(np.stack([doc[i], doc[i + step]]))
@@ -128,9 +140,10 @@ def candidates(sets: DataFrame) -> DataFrame:
             if found:
                 a, b = np.concatenate(found, 1)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-            key, doc, values = key[-NEIGHBOURS:], doc[-NEIGHBOURS:], values[-NEIGHBOURS:]
+            key, doc, values, whole = key[-NEIGHBOURS:], doc[-NEIGHBOURS:], values[-NEIGHBOURS:], whole[-NEIGHBOURS:]
 
-    ordered = rows.repartitionByRange("key", "turned").sortWithinPartitions("key", "turned")
+    # only a crowded key may be parted
+    ordered = rows.repartitionByRange("key", F.when(F.col("crowded"), F.col("turned"))).sortWithinPartitions("key", "turned")
     return ordered.mapInArrow(pair, "a long, b long")
 
 
@@ -324,13 +337,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     worded = sets.where("n_shingles > 0")
     firsts = keep(worded.groupBy("shingle_set").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
     distinct = worded.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    clusters = connected_components(candidates(distinct), "a", "b")
+    placed = keep(places(distinct), "places")
+    clusters = connected_components(candidates(distinct, placed), "a", "b")
     members = distinct.select("doc_id", "n_shingles", "signature").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
     members = members.withColumnRenamed("component", "cluster").dropDuplicates(["doc_id"])
     members = sized(members)
     edges = keep(linked(texts, members), "links")
     groups = connected_components(edges, "doc_id", "first")
-    open_ids = members.where("large").select("doc_id")
+    open_ids = placed.where("crowded").select("doc_id").union(members.where("large").select("doc_id")).distinct()
     if not open_ids.isEmpty():
         grouped = distinct.select("doc_id", "n_shingles").join(open_ids, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         grouped = keep(grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "open-groups")

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from atelier.llm.neardup import near_duplicates
+from atelier.llm.neardup import candidates, near_duplicates, places
 
 
 def shingles(text):
@@ -86,5 +86,12 @@ def test_similar_pairs_in_a_large_family(corpus, monkeypatch):
     check(corpus(texts))
 
 
+def test_all_documents_of_a_key_are_compared(spark):
+    # a is like b and d, and c like d; in the key's order they are a, c, b, d
+    parts = {1: [0] + [1] * 127, 2: [1] + [3] * 52 + [1] * 23 + [4] * 52, 3: [2] + [1] * 75 + [2] * 52, 4: [3] + [3] * 52 + [1] * 75}
+    sets = spark.createDataFrame([(i, bytearray(v), [7]) for i, v in parts.items()], "doc_id long, signature binary, keys array<long>")
+    assert {(r.a, r.b) for r in candidates(sets, places(sets)).collect()} == {(1, 3), (1, 4), (2, 4)}
+
+
 def test_empty_table(corpus):
     assert near_duplicates(corpus([])).collect() == []
