@@ -1,11 +1,11 @@
 """Document fingerprints that add up: a homomorphic multiset hash over paragraphs.
 
 Each paragraph (line) is hashed to a wide vector, and a document's fingerprint is the sum of its
-paragraphs' vectors, each element modulo a power of two.  The order of paragraphs doesn't matter,
+paragraphs' vectors, each element modulo 2**32.  The order of paragraphs doesn't matter,
 and a paragraph is inserted or deleted by adding or subtracting its vector (`combined`).
 
-A vector has two parts.  `EXACT` elements of 32 bits tell whether two documents have the same
-paragraphs.  `SIGNS` elements of 16 bits count, for as many random bits, the paragraph's sentences
+A vector has two parts.  `EXACT` elements tell whether two documents have the same
+paragraphs.  `SIGNS` elements count, for as many random bits, the paragraph's sentences
 with that bit; the distance of two such counts estimates how many sentences two documents share.
 """
 
@@ -46,22 +46,22 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     pairs = [F.sum(F.shiftrightunsigned("_bits", i).bitwiseAND((1 << 32) + 1)).alias(f"_s{i}") for i in range(SIGNS // 2)]
     summed = hashed.groupBy(*keys).agg(*sums, *pairs, F.count("*").alias("_n"))
     exact = [F.col(f"_e{seed}{name}").bitwiseAND(_HALF) for seed in range(EXACT // 2) for name in ("low", "high")]
-    low = [F.col(f"_s{i}").bitwiseAND(0xFFFF) for i in range(SIGNS // 2)]
-    high = [F.shiftrightunsigned(f"_s{i}", 32).bitwiseAND(0xFFFF) for i in range(SIGNS // 2)]
-    return summed.select(*keys, F.array(*exact, *low, *high, F.col("_n").bitwiseAND(0xFFFF)).alias("fingerprint"))
+    low = [F.col(f"_s{i}").bitwiseAND(_HALF) for i in range(SIGNS // 2)]
+    high = [F.shiftrightunsigned(f"_s{i}", 32) for i in range(SIGNS // 2)]
+    return summed.select(*keys, F.array(*exact, *low, *high, F.col("_n").bitwiseAND(_HALF)).alias("fingerprint"))
 
 
 def combined(a: Column, b: Column, remove: bool = False) -> Column:
     """Fingerprint of a's paragraphs and b's, or of a's without b's."""
     return F.transform(
         F.arrays_zip(a.alias("a"), b.alias("b")),
-        lambda x, i: F.pmod(x.a - x.b if remove else x.a + x.b, F.when(i < EXACT, F.lit(1 << 32)).otherwise(1 << 16)),
+        lambda x: F.pmod(x.a - x.b if remove else x.a + x.b, F.lit(1 << 32)),
     )
 
 
 def as_text(fingerprint: Column) -> Column:
     """The fingerprint in hexadecimal digits."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda x, i: F.lpad(F.hex(x), F.when(i < EXACT, 8).otherwise(4), F.lit("0"))), ""))
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -69,10 +69,10 @@ def likeness(a: Column, b: Column) -> Column:
 
     def signs(x: Column) -> Column:
         """For each bit: sentences with it less sentences without it."""
-        return F.transform(F.slice(x, EXACT + 1, SIGNS), lambda v: 2 * v - F.element_at(x, -1))
+        return F.transform(F.slice(x, EXACT + 1, SIGNS), lambda v: (2 * v - F.element_at(x, -1)).cast("double"))
 
     def product(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda v, w: (v * w).cast("double")), F.lit(0.0), lambda s, v: s + v)
+        return F.aggregate(F.zip_with(x, y, lambda v, w: v * w), F.lit(0.0), lambda s, v: s + v)
 
     x, y = signs(a), signs(b)
     size = product(x, x) + product(y, y)

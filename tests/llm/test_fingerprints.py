@@ -45,6 +45,11 @@ def test_edited_copies(corpus):
     assert rows[14].near_next == 1 and rows[14].near_edited > 0.6 and rows[15].near_next < 0.4
 
 
+def test_very_long_texts(corpus):
+    texts = ["\n".join(f"{name} {i}." for i in range(100_000)) for name in ("one", "other")]
+    assert all(0.5 < r.near_edited < 0.95 for r in edited_fingerprints(corpus(texts)).collect())
+
+
 def test_odd_tables(spark, corpus):
     assert edited_fingerprints(corpus([])).collect() == []
     assert [r.near_next for r in edited_fingerprints(corpus(["alone"])).collect()] == [1.0]
