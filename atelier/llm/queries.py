@@ -86,7 +86,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three best segmentations of each document into SentencePiece pieces."""
     docs = table(spark, source_dir, "documents")
-    return segmentations(docs, tokenizer("piece_bpe_32k.model"), BEST_SEGMENTATIONS, with_ids=False)
+    return segmentations(docs, tokenizer("piece_bpe_32k.model"), BEST_SEGMENTATIONS)
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from atelier.llm.queries import document_segmentations
 from atelier.llm.segmentation import Segmenter, segmentations
 
 
@@ -45,3 +46,9 @@ def test_round_trips(spark, corpus, tiny_dir, model):
     decoded = {(r.doc_id, library.decode(r.ids)) for r in rows}
     assert decoded == set(texts)
     assert segmentations(corpus([]), model, 3).collect() == []
+
+
+def test_segmentations_of_a_corpus_have_their_ids(spark, corpus, tmp_path):
+    corpus(["some text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_segmentations(spark, str(tmp_path)).collect()
+    assert rows and all(len(r.ids) == r.n_ids > 0 for r in rows)
