@@ -5,8 +5,9 @@ paragraphs' vectors, each element modulo 2**32.  The order of paragraphs doesn't
 and a paragraph is inserted or deleted by adding or subtracting its vector (`combined`).
 
 A vector has two parts.  `EXACT` elements tell whether two documents have the same
-paragraphs.  `SIGNS` elements count, for as many random bits, the paragraph's sentences
-with that bit; the distance of two such counts estimates how many sentences two documents share.
+paragraphs.  `SIGNS` elements count, for as many random bits, the paragraph's runs of
+up to three words with that bit; the distance of two such counts estimates how many runs two documents
+share.
 """
 
 from __future__ import annotations
@@ -19,21 +20,23 @@ from atelier.llm.shared import documents, keep
 EXACT = 8
 SIGNS = 64
 _HALF = 0xFFFFFFFF
-_SENTENCE_END = r"(?<=[.!?]) "
+#: Words end at a space; scripts written without spaces are taken by character.
+_WORD_END = r"(?<=[ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One vector for each combination of `keys`: the sum over the paragraphs of all its texts.
 
     Returns the keys and fingerprint, an array of EXACT + SIGNS + 1 numbers; the last counts
-    sentences.  An empty text is one empty paragraph.
+    runs of words, one from each word on.  An empty text is one empty paragraph.
     """
-    lines = texts.select(*keys, F.explode(F.split(text, "\n")).alias("_line"))
+    lines = texts.select(*keys, F.explode(F.split(text, "\n")).alias("_line")).withColumn("_words", F.split("_line", _WORD_END))
+    runs = F.transform("_words", lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)))
     hashed = lines.select(
         *keys,
         *(F.xxhash64("_line", F.lit(seed)).alias(f"_h{seed}") for seed in range(EXACT // 2)),
-        F.posexplode(F.split("_line", _SENTENCE_END)).alias("_nth", "_sentence"),
-    ).withColumn("_bits", F.xxhash64("_sentence"))
+        F.posexplode(runs).alias("_nth", "_bits"),
+    )
     sums = [
         F.sum(F.when(F.col("_nth") == 0, half).otherwise(0)).alias(f"_e{seed}{name}")
         for seed in range(EXACT // 2)
@@ -65,10 +68,10 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About the share of sentences that two fingerprints have in common (0 to 1), 1 for equal ones."""
+    """About the share of runs of words that two fingerprints have in common (0 to 1), 1 for equal ones."""
 
     def signs(x: Column) -> Column:
-        """For each bit: sentences with it less sentences without it."""
+        """For each bit: runs with it less runs without it."""
         return F.transform(F.slice(x, EXACT + 1, SIGNS), lambda v: (2 * v - F.element_at(x, -1)).cast("double"))
 
     def product(x: Column, y: Column) -> Column:

@@ -50,6 +50,13 @@ def test_very_long_texts(corpus):
     assert all(0.5 < r.near_edited < 0.95 for r in edited_fingerprints(corpus(texts)).collect())
 
 
+def test_texts_without_breaks(corpus):
+    spaced = [" ".join(f"{name}{i * i}" for i in range(400)) for name in ("one", "other")]
+    unspaced = ["".join(chr(first + i) for i in range(800)) for first in (0x4E00, 0x6000)]
+    for texts in (spaced, unspaced):
+        assert all(r.near_edited > 0.5 and r.near_next < 0.4 for r in edited_fingerprints(corpus(texts)).collect())
+
+
 def test_odd_tables(spark, corpus):
     assert edited_fingerprints(corpus([])).collect() == []
     assert [r.near_next for r in edited_fingerprints(corpus(["alone"])).collect()] == [1.0]
