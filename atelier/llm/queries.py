@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atelier.llm.fingerprints import edited_fingerprints
+from atelier.llm.language_model import score_texts
 from atelier.llm.neardup import near_duplicates
 from atelier.llm.packing import pack, token_pieces
 from atelier.llm.pii import personal_data
@@ -15,6 +17,7 @@ from atelier.llm.repeats import describe_repeats
 from atelier.llm.segmentation import segmentations
 from atelier.llm.token_files import token_table
 from atelier.llm.urls import judge_urls
+from atelier.llm.vector_codes import compress
 from atelier.llm.warc import archive_pages
 
 #: Ids in a training sequence.
@@ -92,3 +95,16 @@ def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands in an earlier one already."""
     return describe_repeats(table(spark, source_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a language model finds each document; a tenth of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(table(spark, source_dir, "documents"), ~held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def compressed_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, one for each of its parts, and what that loses."""
+    return compress(table(spark, source_dir, "embeddings"))
