@@ -329,7 +329,7 @@ def changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers touched since the end-2023 watermark, with their number of report months."""
     wh = _two_load_warehouse(spark, source_dir, "changed")
     fact = wh.fact()
-    touched = touched_customers(fact, wh.customers(), wh.products(), END_2023)
+    touched = touched_customers(wh, END_2023)
     months = fact.join(touched, "customer_id", "left_semi").groupBy("customer_id").agg(
         F.count_distinct("order_month").alias("months")
     )
@@ -341,7 +341,7 @@ def changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def _mart_then_load(spark: SparkSession, source_dir: str, purpose: str) -> tuple[Warehouse, Mart, DataFrame]:
     wh, mart = refreshed_mart(spark, source_dir, [END_2023], purpose)
     wh.load(Sources(spark, source_dir), load_ts=END_2025, cutoff=END_2025)
-    report, _ = mart.recompute(wh, mart.watermark())
+    _, report, _ = mart.recompute(wh, mart.watermark())
     return wh, mart, report
 
 

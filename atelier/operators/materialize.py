@@ -1,20 +1,17 @@
-"""Cutting lineage once a result is reused or must stay fixed.
+"""Fixing an intermediate result that several later steps read.
 
-``checkpoint`` writes the rows to ``spark.checkpoint.dir`` (a folder shared by
-the cluster), so a lost executor never forces a recomputation from the
-sources.  Checkpointing an uncached frame computes it twice (once for the
-action, once for the write), so the rows are cached first and released once
-the checkpoint exists.
+The rows are written once as Parquet to the shared folder and read back.  Readers then load only the
+columns they need, and a lost executor costs its own tasks alone, never the steps before.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from atelier.plans.store import new_run_dir
 
-def materialize(df: DataFrame) -> DataFrame:
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return fixed
+
+def materialize(df: DataFrame, name: str = "rows") -> DataFrame:
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ key)``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +22,11 @@ _PART = "_part"
 _POS = "_pos"
 
 
-def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 0, fix: Callable = materialize) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1, 2, ... in ascending ``order_by`` order.
 
     ``order_by`` must be unique and non-NULL in ``df``.  The sorted rows are
-    checkpointed into ``spark.checkpoint.dir`` so that the numbering is fixed
+    written to the shared folder (by ``fix``), so that the numbering is fixed
     even if an executor is lost and a stage is recomputed.
     """
     spark = df.sparkSession
@@ -35,7 +37,7 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 0)
         # monotonically_increasing_id is (partition index << 33) + position in partition
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    ranged = materialize(ranged)
+    ranged = fix(ranged)
 
     counts = sorted((r[_PART], r["n"]) for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start

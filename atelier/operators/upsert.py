@@ -1,86 +1,102 @@
-"""Merging a batch into a table held as a DataFrame: update matched, insert new, keep the rest.
+"""Merging a batch into a table: update matched rows, insert new ones, keep the rest.
 
-Parquet tables cannot be updated in place, so the merge returns the table's
-next state, which the caller writes as a new snapshot.  Matched rows take the
-batch's attribute values (a NULL overwrites) and are restamped only when a
-value changed, compared NULL-safely; unmatched batch keys are inserted with
-the next surrogate ids in key order; rows the batch does not mention stay.
-
-The batch must be unique on ``key`` (see ``resolve_candidates``), so the join
-has no hot keys on either side.
+Matched rows take the batch's values (a NULL overwrites) and are restamped only when a value changed,
+compared NULL-safely.  A batch that has a key twice, or a NULL in one, is refused: there would be no
+telling which row wins (see ``resolve_candidates``).  So neither side of the join has a hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atelier.functions import changed
+from atelier.functions import any_null, changed
+from atelier.operators.materialize import materialize
+from atelier.operators.resolve import CANDIDATES
 from atelier.operators.surrogate import number_rows
 
+#: What a merge did to a row: one of these in the column ``CHANGE``.
+CHANGE = "_change"
+INSERTED, UPDATED, REMOVED, KEPT = "inserted", "updated", "removed", "kept"
+#: Marks a key of a batch whose row is to go.
+GONE = "_gone"
+#: So many new rows are numbered by one task; more are numbered in parallel.
+NUMBERED_AT_ONCE = 200_000
+
 
 def max_id(table: DataFrame, id_col: str) -> int:
     return int(table.agg(F.max(id_col)).first()[0] or 0)
 
 
-def upsert(
+def merged(
     target: DataFrame,
     batch: DataFrame,
     key: list[str],
     attrs: list[str],
-    load_ts: datetime,
-    id_col: str | None = None,
-    id_order: list[str] | None = None,
-    stamp_col: str = "load_dttm",
+    load_ts: datetime | None = None,
     touch: str = "changed",
-    id_start: int | None = None,
 ) -> DataFrame:
-    """Next state of ``target`` after merging ``batch`` on ``key``.
+    """Every row of ``target`` and ``batch`` as it should be, with ``CHANGE``.
 
-    ``touch='changed'`` restamps a matched row only if an attribute changed;
-    ``touch='always'`` restamps every matched row.  New rows get ids after
-    ``id_start`` (default: the target's maximum), numbered in ``id_order``
-    (default ``key``) order.
+    ``load_ts`` goes into ``load_dttm`` of inserted and updated rows, if the target has that column.
+    New rows have NULL in the columns that the batch lacks.  A batch may have a column ``GONE``, true
+    for keys whose row is to be removed; those come back as ``REMOVED`` if the target has them.
+    ``CANDIDATES``, if the batch has it, is passed on.
     """
-    columns = target.columns
-    stamp = F.lit(load_ts).cast("timestamp")
-    incoming = batch.select(*key, *[F.col(a).alias(f"_new_{a}") for a in attrs]).withColumn("_matched", F.lit(True))
+    gone = F.max(GONE) if GONE in batch.columns else F.lit(False)
+    candidates = F.max(CANDIDATES) if CANDIDATES in batch.columns else F.lit(1).cast("long")
+    # grouped by the join's keys, so this needs no shuffle of its own
+    incoming = batch.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*attrs)).alias("_new"), gone.alias(GONE), candidates.alias(CANDIDATES)
+    )
+    refused = F.raise_error(F.concat(F.lit(f"a merge needs each key {key} once and without NULL; not so: "), F.to_json(F.struct(*key))))
+    incoming = incoming.withColumn(GONE, F.when((F.col("_n") > 1) | any_null(key), refused.cast("boolean")).otherwise(F.col(GONE)))
+    rows = target.withColumn("_old", F.lit(True)).join(incoming, key, "full_outer")
+    found, matched = F.col("_old").isNotNull(), F.col(GONE).isNotNull()
+    differs = changed([F.col(a) for a in attrs], [F.col(f"_new.{a}") for a in attrs]) if touch == "changed" else F.lit(True)
+    change = (
+        F.when(~matched, KEPT)
+        .when(F.col(GONE), F.when(found, REMOVED))
+        .when(~found, INSERTED)
+        .when(differs, UPDATED)
+        .otherwise(KEPT)
+    )
+    rows = rows.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull())
+    stamped = F.col(CHANGE).isin(INSERTED, UPDATED)
+    values = {a: F.when(matched, F.col(f"_new.{a}")).otherwise(F.col(a)) for a in attrs}
+    if "load_dttm" in target.columns:
+        values["load_dttm"] = F.when(stamped, F.lit(load_ts).cast("timestamp")).otherwise(F.col("load_dttm"))
+    return rows.select(*[values.get(c, F.col(c)).alias(c) for c in target.columns], CHANGE, CANDIDATES)
 
-    updated = target.join(incoming, key, "left")
-    matched = F.col("_matched").isNotNull()
-    diff = changed([F.col(a) for a in attrs], [F.col(f"_new_{a}") for a in attrs])
-    restamp = matched & (diff if touch == "changed" else F.lit(True))
-    # stamp first: the comparison must see the old values before they are overwritten
-    updated = updated.withColumn(stamp_col, F.when(restamp, stamp).otherwise(F.col(stamp_col)))
-    for a in attrs:
-        updated = updated.withColumn(a, F.when(matched, F.col(f"_new_{a}")).otherwise(F.col(a)))
-    updated = updated.select(*columns)
 
-    new_rows = batch.select(*key, *attrs).join(target.select(*key), key, "left_anti")
-    if id_col is not None:
-        start = max_id(target, id_col) if id_start is None else id_start
-        new_rows = number_rows(new_rows, id_order or key, id_col, start=start)
-    new_rows = new_rows.withColumn(stamp_col, stamp)
-    for c in columns:
-        if c not in new_rows.columns:
-            new_rows = new_rows.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-    return updated.unionByName(new_rows.select(*columns))
+def with_new_ids(
+    rows: DataFrame, order_by: list[str], id_col: str, start: int, n_new: int, fix: Callable = materialize
+) -> DataFrame:
+    """Give the ``n_new`` inserted rows of a merge the ids after ``start``, in ascending order."""
+    if not n_new:
+        return rows
+    new = rows.where(F.col(CHANGE) == INSERTED)
+    if n_new <= NUMBERED_AT_ONCE:
+        number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order_by))
+        new = new.withColumn(id_col, (number + F.lit(start)).cast("long"))
+    else:
+        new = number_rows(new.drop(id_col), order_by, id_col, start=start, fix=fix)
+    return rows.where(F.col(CHANGE) != INSERTED).unionByName(new)
 
 
-def update_from(
+def upsert(
     target: DataFrame,
-    updates: DataFrame,
+    batch: DataFrame,
     key: list[str],
-    columns: list[str],
+    attrs: list[str],
+    load_ts: datetime,
+    id_col: str,
+    touch: str = "changed",
 ) -> DataFrame:
-    """Overwrite ``columns`` of target rows matched on ``key``; insert nothing."""
-    incoming = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn(
-        "_matched", F.lit(True)
-    )
-    out = target.join(incoming, key, "left")
-    matched = F.col("_matched").isNotNull()
-    for c in columns:
-        out = out.withColumn(c, F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)))
-    return out.select(*target.columns)
+    """Next state of ``target`` after merging ``batch``; new rows get the next ids in key order."""
+    rows = materialize(merged(target, batch, key, attrs, load_ts, touch))
+    n_new = rows.where(F.col(CHANGE) == INSERTED).count()
+    return with_new_ids(rows, key, id_col, max_id(target, id_col), n_new).where(F.col(CHANGE) != REMOVED).drop(CHANGE, CANDIDATES)

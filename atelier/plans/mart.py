@@ -10,28 +10,26 @@ others are inserted with new ids; rows of other customers stay.  The log
 then gains one row, the greatest load time among the changed rows.  When
 nothing is touched, mart and log stay as they are.
 
-The mart is written before the log: a refresh that stops in between is
+Mart and log become current in one step: a refresh that stops before it is
 simply repeated by the next run, which finds the same touched customers.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier import schemas as S
-from atelier.operators.constraints import require_constraints
-from atelier.operators.materialize import materialize
-from atelier.operators.surrogate import number_rows
-from atelier.operators.upsert import max_id
+from atelier.operators.constraints import ConstraintViolation, require_constraints
+from atelier.operators.upsert import CHANGE, GONE, INSERTED, REMOVED, UPDATED, max_id, merged, with_new_ids
 from atelier.plans.report import customer_report
-from atelier.plans.store import TableStore
-from atelier.plans.warehouse import Warehouse
+from atelier.plans.store import TableStore, instant, micros, replaced
+from atelier.plans.warehouse import PRODUCT, REMOVALS, REMOVED_TABLE, Warehouse
+from atelier.sources import union_all
 
 MART_TABLE = "customer_report_datamart"
 LOG_TABLE = "load_dates_customer_report_datamart"
@@ -69,13 +67,6 @@ def watermark_of(log: DataFrame) -> DataFrame:
     return log.agg(mark.alias("watermark"), F.unix_micros(mark).alias("watermark_us"))
 
 
-def instant(micros: int | None) -> datetime | None:
-    """An aware UTC datetime from microseconds since the epoch (no local time zone involved)."""
-    if micros is None:
-        return None
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(micros))
-
-
 def delta_rows(fact: DataFrame, customers: DataFrame, products: DataFrame, watermark: datetime) -> DataFrame:
     """Facts whose own, customer's or product's load time is strictly after ``watermark``.
 
@@ -97,24 +88,21 @@ def delta_rows(fact: DataFrame, customers: DataFrame, products: DataFrame, water
     )
 
 
-def touched_customers(fact: DataFrame, customers: DataFrame, products: DataFrame, watermark: datetime) -> DataFrame:
+def touched_customers(wh: Warehouse, watermark: datetime) -> DataFrame:
     """Customers whose report rows must be recomputed, each with the newest load time among its changes.
 
-    Each table is filtered on its own load time, so the filters reach the
-    Parquet scans; only the product test needs the fact, through a join
-    with the (usually few) changed products.
+    Months in which nothing was loaded after the watermark are not read.  Customers of a changed product
+    are looked for in all facts, but only if a load since then has updated a product: new products are
+    in new facts alone.
     """
     w = F.lit(watermark).cast("timestamp")
-    by_fact = fact.where(F.col("load_dttm") > w).select("customer_id", "load_dttm")
-    by_customer = (
-        customers.where(F.col("load_dttm") > w)
-        .select("customer_id", "load_dttm")
-        .join(fact.select("customer_id"), "customer_id", "left_semi")
-    )
-    changed_products = products.where(F.col("load_dttm") > w).select("product_id", "load_dttm")
-    by_product = fact.select("customer_id", "product_id").join(changed_products, "product_id").drop("product_id")
-    changes = by_fact.unionByName(by_customer).unionByName(by_product)
-    return changes.groupBy("customer_id").agg(F.max("load_dttm").alias("load_dttm"))
+    removed = wh.store.read(REMOVED_TABLE, REMOVALS, since=watermark)
+    changes = [df.where(F.col("load_dttm") > w).select("customer_id", "load_dttm") for df in (wh.fact(since=watermark), wh.customers(), removed)]
+    loads = wh.store.manifest()["loads"]
+    if any(r["table_name"] == PRODUCT.table and r["updated"] and r["at"] > micros(watermark) for r in loads):
+        products = wh.products().where(F.col("load_dttm") > w).select("product_id", "load_dttm")
+        changes.append(wh.fact().select("customer_id", "product_id").join(products, "product_id").drop("product_id"))
+    return union_all(changes).groupBy("customer_id").agg(F.max("load_dttm").alias("load_dttm"))
 
 
 @dataclass
@@ -147,65 +135,84 @@ class Mart:
         self.store.create_empty(MART_TABLE, MART)
         self.store.create_empty(LOG_TABLE, LOG)
 
-    def recompute(self, wh: Warehouse, watermark: datetime) -> tuple[DataFrame, datetime | None]:
-        """Report rows of touched customers over their whole history, and the newest change (None if none)."""
-        fact, customers, products = wh.fact(), wh.customers(), wh.products()
-        touched = materialize(touched_customers(fact, customers, products, watermark))
-        newest = instant(touched.agg(F.unix_micros(F.max("load_dttm")).alias("m")).first()["m"])
-        facts = fact.join(touched, "customer_id", "left_semi")
-        return customer_report(facts, products, customers), newest
+    def recompute(self, wh: Warehouse, watermark: datetime) -> tuple[DataFrame, DataFrame, datetime | None]:
+        """Touched customers, their report rows over their whole history, and the newest change (None if none)."""
+        touched = wh.store.fix(touched_customers(wh, watermark))
+        n, newest = touched.agg(F.count("*"), F.unix_micros(F.max("load_dttm"))).first()
+        facts = of_customers(wh.fact(), touched, n)
+        return touched, customer_report(facts, wh.products(), wh.customers()), instant(newest)
 
     def refresh(self, wh: Warehouse) -> RefreshResult:
-        return self._bring_up_to_date(wh, self.mart(), self.watermark())
-
-    def _bring_up_to_date(self, wh: Warehouse, mart: DataFrame, watermark: datetime, new_log: bool = False) -> RefreshResult:
-        """Recompute what changed since ``watermark``, check it, and only then publish it with the log."""
-        report, newest = self.recompute(wh, watermark)
-        if newest is None:
-            return RefreshResult(watermark, None, 0, 0)
-
-        report = report.persist(StorageLevel.MEMORY_AND_DISK)
-        key = S.REPORT_KEY
-
-        updated = mart.select("id", *key).join(report, key, "inner").select(*S.MART_COLUMNS)
-        rest = mart.join(report.select(*key), key, "left_anti")
-        new_rows = report.join(mart.select(*key), key, "left_anti")
-        inserted = number_rows(new_rows, key, "id", start=max_id(mart, "id")).select(*S.MART_COLUMNS)
-        nxt = (
-            rest.select(*S.MART_COLUMNS, F.lit("kept").alias("_part"))
-            .unionByName(updated.withColumn("_part", F.lit("updated")))
-            .unionByName(inserted.withColumn("_part", F.lit("inserted")))
-        )
-
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        not_null = [f.name for f in S.MART.fields if not f.nullable]
-        old_max = max_id(mart, "id")
-        counts = require_constraints(
-            nxt, not_null, key, MART_TABLE,
-            {"inserted": F.col("_part") == "inserted", "updated": F.col("_part") == "updated"},
-        )
-        require_constraints(nxt.select("id"), [], ["id"], MART_TABLE)
-        self.store.write(MART_TABLE, with_descriptions(nxt), MART, partition_by=["report_period"])
-        if new_log:
-            self.store.create_empty(LOG_TABLE, LOG)
-        self.append_log(newest)
-        nxt.unpersist()
-        report.unpersist()
-        return RefreshResult(watermark, newest, counts["inserted"], counts["updated"])
-
-    def append_log(self, load_dttm: datetime) -> None:
-        next_id = max_id(self.log(), "id") + 1
-        row = self.spark.createDataFrame([(next_id, load_dttm)], LOG)
-        self.store.append(LOG_TABLE, row, LOG)
+        """Recompute what changed since the last refresh; mart and log change in one step, or not at all."""
+        return self._bring_up_to_date(wh, self.watermark(), rebuild=False)
 
     def rebuild(self, wh: Warehouse) -> RefreshResult:
         """Replace mart and log by ones computed from every fact.
 
-        Readers keep the old mart until the new one is complete and has passed its checks.
+        Readers keep the old ones until the new mart is complete and has passed its checks.
         """
-        empty = self.spark.createDataFrame([], MART)
-        floor = instant(watermark_of(self.spark.createDataFrame([], LOG)).first()["watermark_us"])
-        result = self._bring_up_to_date(wh, empty, floor, new_log=True)
+        result = self._bring_up_to_date(wh, FLOOR, rebuild=True)
         if result.new_watermark is None:
             self.recreate()
         return result
+
+    def _bring_up_to_date(self, wh: Warehouse, watermark: datetime, rebuild: bool) -> RefreshResult:
+        touched, report, newest = self.recompute(wh, watermark)
+        if newest is None:
+            return RefreshResult(watermark, None, 0, 0)
+        mart = self.spark.createDataFrame([], MART) if rebuild else self.store.read(MART_TABLE, MART)
+        existing = mart.join(touched, "customer_id", "left_semi").select(*S.MART_COLUMNS)
+        rows = self._merged(existing, report)
+
+        not_null = [f.name for f in S.MART.fields if not f.nullable and f.name != "id"]
+        found = rows.groupBy("report_period").agg(
+            *[F.count_if(F.col(CHANGE) == c).alias(c) for c in (INSERTED, UPDATED, REMOVED)],
+            *[F.count_if(F.col(c).isNull() & (F.col(CHANGE) != REMOVED)).alias(f"null:{c}") for c in not_null],
+        ).collect()
+        bad = {c: n for c in not_null if (n := sum(r[f"null:{c}"] for r in found))}
+        if bad:
+            raise ConstraintViolation(f"refusing to write {MART_TABLE}: NULL in {bad}")
+        inserted, updated = (sum(r[c] for r in found) for c in (INSERTED, UPDATED))
+        # only months with a changed row are written, together with their other customers' rows
+        periods = [r["report_period"] for r in found if r[INSERTED] or r[UPDATED] or r[REMOVED]]
+        start = 0 if rebuild else max_id(mart, "id")
+        rows = with_new_ids(rows.where(F.col("report_period").isin(periods)), S.REPORT_KEY, "id", start, inserted, self.store.fix)
+        rows = rows.where(F.col(CHANGE) != REMOVED).select(*S.MART_COLUMNS)
+        require_constraints(rows.select("id"), ["id"], ["id"], MART_TABLE)
+        if not rebuild:
+            others = self.store.read(MART_TABLE, MART, only=periods).join(touched, "customer_id", "left_anti")
+            rows = rows.unionByName(others.select(*S.MART_COLUMNS))
+        parts = self.store.save(MART_TABLE, with_descriptions(rows), MART, "report_period", ["customer_id"]) if periods else []
+        entry = self.store.save(LOG_TABLE, self._log_row(newest, rebuild), LOG)
+
+        def change(manifest: dict) -> None:
+            tables = manifest["tables"]
+            tables[MART_TABLE] = parts if rebuild else replaced(tables.get(MART_TABLE, []), set(periods), parts)
+            tables[LOG_TABLE] = entry if rebuild else tables.get(LOG_TABLE, []) + entry
+
+        self.store.publish(change)
+        self.store.clear()
+        return RefreshResult(watermark, newest, inserted, updated)
+
+    def _merged(self, existing: DataFrame, report: DataFrame) -> DataFrame:
+        """Touched customers' rows as they should be; rows left without facts are to go."""
+        values = [c for c in S.REPORT_COLUMNS if c not in S.REPORT_KEY]
+        report = self.store.fix(report)
+        left = existing.join(report.select(*S.REPORT_KEY), S.REPORT_KEY, "left_anti").select(*S.REPORT_COLUMNS)
+        batch = report.withColumn(GONE, F.lit(False)).unionByName(left.withColumn(GONE, F.lit(True)))
+        return self.store.fix(merged(existing, batch, S.REPORT_KEY, values))
+
+    def _log_row(self, load_dttm: datetime, first: bool) -> DataFrame:
+        next_id = 1 if first else max_id(self.log(), "id") + 1
+        return self.spark.createDataFrame([(next_id, load_dttm)], LOG)
+
+
+#: Facts of so many customers are found by their ids, which lets the scan pass over other customers' rows.
+FEW_CUSTOMERS = 1000
+
+
+def of_customers(fact: DataFrame, customers: DataFrame, n: int) -> DataFrame:
+    """Facts of the ``n`` customers in a frame."""
+    if n <= FEW_CUSTOMERS:
+        return fact.where(F.col("customer_id").isin([r["customer_id"] for r in customers.select("customer_id").collect()]))
+    return fact.join(customers, "customer_id", "left_semi")

@@ -1,31 +1,33 @@
-"""A folder of warehouse tables, each a series of immutable Parquet snapshots.
+"""A folder of warehouse tables whose states are named by small manifest files.
 
-Parquet files cannot be updated in place, and overwriting a path that the
-same query reads leaves it empty.  Each write therefore goes to a new
-``v=<n>`` folder beside the old ones; Spark writes ``_SUCCESS`` only when the
-job has committed, and readers take the newest version that has it.  A write
-that stops half-way leaves an incomplete folder that no reader sees, so the
-previous state stays readable until the next one is complete.
+Parquet files cannot be updated in place, so every write goes to a new folder.  What a table consists
+of is said by the newest manifest: for each table, the folders that hold it and, for tables kept by
+month, which months are current in which folder.  A write that replaces some months leaves the files
+of all others alone.
 
-Append-only logs (the watermark log, load reports) are appended to their
-current version with ``mode('append')``: a file becomes visible only when its
-job commits.
+A manifest appears in one step, after its data are complete.  So a write that stops half-way changes
+nothing that a reader sees, and several tables can change together.  Earlier manifests stay, and so do
+the folders they name: any earlier state can be published again.
 
-Folders are never deleted here.  Old snapshots are kept as history; retention
-is an operator's decision.
-
-Listing goes through Hadoop's ``FileSystem`` so the same code works on a
-local disk, HDFS or an object store.
+For each part the manifest also keeps its number of rows and its least and greatest load time, which
+lets a reader skip months without changes, and what each load did, so these counts can't be lost
+between a write and its report.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from threading import RLock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = "v="
+_MANIFESTS = "_manifests"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -48,84 +50,182 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def micros(moment: datetime) -> int:
+    """Microseconds since the epoch; a moment without a time zone is taken as UTC."""
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def instant(us: int | None) -> datetime | None:
+    """An aware UTC datetime from microseconds since the epoch (no local time zone involved)."""
+    return None if us is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(us))
+
+
 class TableStore:
-    """Snapshot tables under ``root``, one sub-folder per table."""
+    """Tables under ``root``, read through the newest manifest."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._text = jvm.org.apache.commons.io.IOUtils
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- listing -----------------------------------------------------------
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _versions(self, name: str) -> list[int]:
-        path = self._Path(self._table_dir(name))
-        if not self._fs.exists(path):
-            return []
-        out = []
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            if status.isDirectory() and base.startswith(_VERSION) and base[len(_VERSION):].isdigit():
-                out.append(int(base[len(_VERSION):]))
-        return sorted(out)
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self._table_dir(name)}/{_VERSION}{version:06d}"
-
-    def _complete(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
-
-    def current_path(self, name: str) -> str | None:
-        """Folder of the newest complete snapshot, or None if the table has none."""
-        for version in reversed(self._versions(name)):
-            path = self._version_path(name, version)
-            if self._complete(path):
-                return path
-        return None
+        self._lock = RLock()
+        self._written: set[str] = set()
+
+    # -- manifests ---------------------------------------------------------
+    def _names(self, folder: str) -> list[str]:
+        path = self._Path(f"{self.root}/{folder}")
+        return [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+
+    def version(self) -> int:
+        """Number of the newest manifest, 0 if there is none."""
+        return max((int(n[:-5]) for n in self._names(_MANIFESTS) if n.endswith(".json") and n[0] != "_"), default=0)
+
+    def manifest(self, version: int | None = None) -> dict:
+        """``tables`` (parts by table name) and ``loads`` (what each load did) of a version."""
+        version = self.version() if version is None else version
+        if not version:
+            return {"tables": {}, "loads": []}
+        stream = self._fs.open(self._Path(f"{self.root}/{_MANIFESTS}/{version:08d}.json"))
+        try:
+            return json.loads(self._text.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, change: Callable[[dict], None]) -> int:
+        """Make the newest manifest, altered by ``change``, the next one; returns its number."""
+        with self._lock:
+            version = self.version() + 1
+            manifest = self.manifest(version - 1)
+            change(manifest)
+            path = self._Path(f"{self.root}/{_MANIFESTS}/{version:08d}.json")
+            draft = self._Path(f"{self.root}/{_MANIFESTS}/_{uuid.uuid4().hex}")
+            stream = self._fs.create(draft, False)
+            try:
+                stream.write(bytearray(json.dumps(manifest).encode()))
+            finally:
+                stream.close()
+            if not self._fs.rename(draft, path):
+                raise RuntimeError(f"another writer has published version {version} of {self.root}")
+            self._written.add(f"{_MANIFESTS}/{version:08d}.json")
+            return version
+
+    def parts(self, name: str) -> list[dict]:
+        return self.manifest()["tables"].get(name, [])
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
-    def version(self, name: str) -> int:
-        """Number of the newest complete snapshot, 0 if none."""
-        path = self.current_path(name)
-        return 0 if path is None else int(path.rsplit(_VERSION, 1)[1])
+        return name in self.manifest()["tables"]
 
     # -- reading -----------------------------------------------------------
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The table's current snapshot; an empty frame with ``schema`` if it has none."""
-        path = self.current_path(name)
-        if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def read(
+        self, name: str, schema: T.StructType, only: list[str] | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        """The table as the newest manifest has it; an empty frame with ``schema`` if it has none.
+
+        ``only`` limits it to some months (or other values it is kept by), ``since`` to parts that hold
+        rows loaded after a moment.
+        """
+        return self.frame(self.parts(name), schema, only, since)
+
+    def frame(
+        self, parts: list[dict], schema: T.StructType, only: list[str] | None = None, since: datetime | None = None
+    ) -> DataFrame:
+        folders: dict[str, list[dict]] = {}
+        for part in parts:
+            wanted = only is None or part["value"] is None or part["value"] in only
+            if wanted and (since is None or part["most"] is None or part["most"] > micros(since)):
+                folders.setdefault(part["folder"], []).append(part)
+        out = None
+        for folder, kept in sorted(folders.items()):
+            df = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+            if kept[0]["by"] and kept[0]["value"] is not None:
+                df = df.where(F.col(kept[0]["by"]).isin([p["value"] for p in kept]))
+            out = df if out is None else out.unionByName(df)
+        return self.spark.createDataFrame([], schema) if out is None else out
 
     # -- writing -----------------------------------------------------------
-    def write(self, name: str, df: DataFrame, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's next snapshot and return it read back."""
-        versions = self._versions(name)
-        path = self._version_path(name, (versions[-1] if versions else 0) + 1)
+    def save(
+        self,
+        name: str,
+        df: DataFrame,
+        schema: T.StructType,
+        by: str | None = None,
+        sort: list[str] | None = None,
+        stats: dict[str | None, dict] | None = None,
+    ) -> list[dict]:
+        """Write rows to a new folder and return its parts, for a manifest to name.
+
+        With ``by`` there is a part for each value of that column.  ``sort`` keeps rows that are read
+        together close to each other.  ``stats`` has rows, least and most (load times) for each value.
+        """
+        folder = f"{name}/{uuid.uuid4().hex[:16]}"
         out = df.select(*[f.name for f in schema.fields])
+        if by:
+            # adaptive execution splits big values into several files and merges small ones
+            out = out.hint("rebalance", by).sortWithinPartitions(by, *(sort or []))
         writer = out.write.mode("errorifexists")
-        if partition_by:
-            # let adaptive execution split big partition values into several files
-            out = out.hint("rebalance", *partition_by)
-            writer = out.write.mode("errorifexists").partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        (writer.partitionBy(by) if by else writer).parquet(f"{self.root}/{folder}")
+        self._written.add(folder)
+        values = [unquote(n.split("=", 1)[1]) for n in self._names(folder) if n.startswith(f"{by}=")] if by else [None]
+        unknown = {"rows": None, "least": None, "most": None}
+        return [{"folder": folder, "by": by, "value": v} | (stats or {}).get(v, unknown) for v in sorted(values, key=str)]
+
+    def write(self, name: str, df: DataFrame, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace a table by ``df`` and return it read back."""
+        parts = self.save(name, df, schema, by=partition_by[0] if partition_by else None)
+        self.publish(lambda manifest: manifest["tables"].update({name: parts}))
+        return self.frame(parts, schema)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        """A new, empty snapshot: the table is dropped and recreated."""
+        """Drop and recreate a table without rows."""
         return self.write(name, self.spark.createDataFrame([], schema), schema)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
-        """Append a run's few rows to the current snapshot of a log table (creating it if needed)."""
-        path = self.current_path(name)
-        if path is None:
-            self.create_empty(name, schema)
-            path = self.current_path(name)
-        df.select(*[f.name for f in schema.fields]).coalesce(1).write.mode("append").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        """Add a run's few rows to a log table; what it has already stays as it is."""
+        parts = self.save(name, df.coalesce(1), schema)
+        self.publish(lambda manifest: manifest["tables"].update({name: manifest["tables"].get(name, []) + parts}))
+        return self.read(name, schema)
+
+
+    # -- rows that are needed for one load only -------------------------------
+    def fix(self, df: DataFrame) -> DataFrame:
+        """The rows written and read back, until ``clear`` removes them."""
+        folder = f"_work/{uuid.uuid4().hex[:16]}"
+        self._written.add(folder)
+        df.write.parquet(f"{self.root}/{folder}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+
+    def clear(self) -> None:
+        """Remove what ``fix`` has written through this object."""
+        for folder in [f for f in self._written if f.startswith("_work/")]:
+            self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        if folder not in self._written:
+            raise ValueError(f"{folder} was not written by this run")
+        self._fs.delete(self._Path(f"{self.root}/{folder}"), True)
+        self._written.discard(folder)
+
+    def drop_history(self) -> list[str]:
+        """Remove all data that the newest manifest doesn't name, with the manifests that do.
+
+        Only what this object has written is removed.  Returns the folders that hold earlier states
+        written by others, for whoever runs the warehouse to remove.
+        """
+        with self._lock:
+            self.clear()
+            newest = self.version()
+            current = {p["folder"] for parts in self.manifest(newest)["tables"].values() for p in parts}
+            tables = [n for n in self._names("") if n[0] not in "_."]
+            old = [f"{t}/{n}" for t in tables for n in self._names(t) if f"{t}/{n}" not in current]
+            old += [f"{_MANIFESTS}/{n}" for n in self._names(_MANIFESTS) if n.endswith(".json") and int(n[:-5]) < newest]
+            for folder in [f for f in old if f in self._written]:
+                self._remove(folder)
+            return [f for f in old if self._fs.exists(self._Path(f"{self.root}/{f}"))]
+
+
+def replaced(parts: list[dict], values: set, new: list[dict]) -> list[dict]:
+    """A table's parts with those of some values exchanged for new ones."""
+    return [p for p in parts if p["value"] not in values] + new

@@ -3,32 +3,31 @@
 One load: stage the sources, quarantine rows that cannot load, merge the
 craftsman, product and customer dimensions on their natural keys, look the
 dimension ids up for every staged order and merge the order fact on
-(product, craftsman, customer, creation date).  Tables are written in that
-order (dimensions, fact) as new snapshots, so a load that stops half-way
-leaves the previous state readable and a rerun repeats work but never skips
-it.  Load times are a parameter, so a rerun stamps the same values.
+(product, craftsman, customer, creation date).  Tables are published in that
+order (dimensions, fact), each in one step with the counts of what the load did
+to it.  So a load that stops half-way leaves the previous state readable, and a
+rerun repeats work but never skips it.  Load times are a parameter, so a rerun
+stamps the same values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier import schemas as S
 from atelier.functions import report_period
-from atelier.operators.materialize import materialize
-from atelier.operators.constraints import require_constraints
-from atelier.operators.resolve import CANDIDATES, dropped_candidates, resolve_candidates
-from atelier.operators.upsert import max_id, upsert
-from atelier.plans.store import TableStore
-from atelier.sources import Sources, split_rejects, stage_orders
-from atelier.sources.staging import STAGED_ORDERS_CTES
+from atelier.operators.resolve import CANDIDATES, resolve_candidates
+from atelier.operators.upsert import CHANGE, INSERTED, REMOVED, UPDATED, max_id, merged, with_new_ids
+from atelier.plans.store import TableStore, instant, micros, replaced
+from atelier.sources import Sources, stage_orders
+from atelier.sources.staging import STAGED_ORDERS_CTES, reject_reason
 
 
 @dataclass(frozen=True)
@@ -45,6 +44,10 @@ PRODUCT = Dimension("d_product", "product_id", S.PRODUCT_KEY, S.PRODUCT_ATTRS, S
 CUSTOMER = Dimension("d_customer", "customer_id", S.CUSTOMER_KEY, S.CUSTOMER_ATTRS, S.D_CUSTOMER)
 DIMENSIONS = [CRAFTSMAN, PRODUCT, CUSTOMER]
 FACT_TABLE = "f_order"
+QUARANTINE_TABLE = "quarantine"
+#: customers that lost a fact, and when
+REMOVED_TABLE = "removed_facts"
+REMOVALS = T.StructType([T.StructField("customer_id", T.LongType()), S.LOAD_DTTM])
 
 QUARANTINE = T.StructType(
     S.ORDER_ROW.fields
@@ -58,6 +61,7 @@ LOAD_REPORT = T.StructType(
         T.StructField("dropped", T.LongType()),
         T.StructField("inserted", T.LongType()),
         T.StructField("updated", T.LongType()),
+        T.StructField("removed", T.LongType()),
         T.StructField("rejected", T.LongType()),
     ]
 )
@@ -120,14 +124,17 @@ class Warehouse:
     def customers(self) -> DataFrame:
         return self.dimension(CUSTOMER)
 
-    def fact(self) -> DataFrame:
-        return self.store.read(FACT_TABLE, S.F_ORDER)
+    def fact(self, months: list[str] | None = None, since: datetime | None = None) -> DataFrame:
+        """The order fact; ``since`` leaves out months in which nothing was loaded after that moment."""
+        return self.store.read(FACT_TABLE, S.F_ORDER, months, since)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read("quarantine", QUARANTINE)
+        return self.store.read(QUARANTINE_TABLE, QUARANTINE)
 
     def load_report(self) -> DataFrame:
-        return self.store.read("load_report", LOAD_REPORT)
+        """What each load did to each table; written together with the table."""
+        rows = [(instant(r["at"]), *[r[f.name] for f in LOAD_REPORT.fields[1:]]) for r in self.store.manifest()["loads"]]
+        return self.spark.createDataFrame(rows, LOAD_REPORT)
 
     def natural_fact(self) -> DataFrame:
         return fact_in_natural_terms(self.fact(), self.craftsmen(), self.products(), self.customers())
@@ -148,111 +155,139 @@ class Warehouse:
     def merge_staged(self, staged: DataFrame, load_ts: datetime, touch: str = "changed") -> LoadResult:
         """Merge already staged 19-column rows: dimensions first, then the fact.
 
-        The three dimension merges are independent, so they run as concurrent
-        Spark jobs; the fact waits for all three because it looks their ids up.
+        The staged rows are written once for all readers.  The three dimension merges are independent,
+        so they run as concurrent Spark jobs; the fact waits for all three because it looks their ids up.
         """
         result = LoadResult(load_ts)
-        # one materialisation of the staged rows for all four merges and the quarantine
-        staged = materialize(staged)
-        good, rejects = split_rejects(staged)
+        staged = self.store.fix(staged.withColumns({"reason": reject_reason(), "order_month": report_period()}))
+        good = staged.where(F.col("reason").isNull()).drop("reason")
+        # months are bounded by the calendar, not by the data
+        summary = staged.agg(
+            F.count("reason").alias("rejected"), F.collect_set(F.when(F.col("reason").isNull(), F.col("order_month"))).alias("months")
+        )
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
-            quarantined = pool.submit(self._quarantine, rejects, load_ts)
-            futures = {d.table: pool.submit(self._merge_dimension, d, good, load_ts, touch) for d in DIMENSIONS}
-            merged = {name: f.result() for name, f in futures.items()}
-            result.rejected = quarantined.result()
-        for name, (_, stats) in merged.items():
-            result.tables[name] = stats
-        written = {name: df for name, (df, _) in merged.items()}
-        result.tables[FACT_TABLE] = self._merge_fact(good, written, load_ts, touch)
-        self._report(result)
+            merges = [pool.submit(self._merge_dimension, d, resolve_candidates(good, d.key, d.attrs), load_ts, touch) for d in DIMENSIONS]
+            result.rejected, months = pool.submit(summary.first).result()
+            self._quarantine(staged.where(F.col("reason").isNotNull()), load_ts, result.rejected)
+            for dim, merge in zip(DIMENSIONS, merges, strict=True):
+                result.tables[dim.table] = merge.result()
+        result.tables[FACT_TABLE] = self.merge_fact(fact_candidates(good), sorted(months), load_ts, touch, rejected=result.rejected)
+        self.store.clear()
         return result
 
-    def _quarantine(self, rejects: DataFrame, load_ts: datetime) -> int:
+    def _quarantine(self, rejects: DataFrame, load_ts: datetime, n: int) -> None:
         """Replace the rejects of this load time, so that a repeated load leaves them as they were."""
-        this_load = F.col("load_dttm") == F.lit(load_ts).cast("timestamp")
+        at = micros(load_ts)
         rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp"))
-        earlier = self.store.read("quarantine", QUARANTINE).where(~this_load)
-        written = self.store.write("quarantine", earlier.unionByName(rows.select(earlier.columns)), QUARANTINE)
-        return written.where(this_load).count()
-
-    def _merge_dimension(
-        self, dim: Dimension, good: DataFrame, load_ts: datetime, touch: str
-    ) -> tuple[DataFrame, dict[str, int]]:
-        best = resolve_candidates(good, dim.key, dim.attrs).persist(StorageLevel.MEMORY_AND_DISK)
-        kept, dropped = dropped_candidates(best)
+        parts = [p | {"load": at} for p in self.store.save(QUARANTINE_TABLE, rows, QUARANTINE)] if n else []
+
+        def change(manifest: dict) -> None:
+            earlier = [p for p in manifest["tables"].get(QUARANTINE_TABLE, []) if p.get("load") != at]
+            manifest["tables"][QUARANTINE_TABLE] = earlier + parts
+
+        self.store.publish(change)
+
+    def _merge_dimension(self, dim: Dimension, batch: DataFrame, load_ts: datetime, touch: str = "changed") -> dict[str, int]:
         target = self.dimension(dim)
-        old_max = max_id(target, dim.id_col)
-        nxt = upsert(
-            target, best.drop(CANDIDATES), dim.key, dim.attrs, load_ts,
-            id_col=dim.id_col, touch=touch, id_start=old_max,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        stats = require_constraints(nxt, [dim.id_col, *dim.key], dim.key, dim.table, _change_conditions(dim.id_col, old_max, load_ts))
-        written = self.store.write(dim.table, nxt, dim.schema)
-        nxt.unpersist()
-        best.unpersist()
-        return written, {"kept": kept, "dropped": dropped, **stats}
-
-    def _merge_fact(
-        self, good: DataFrame, dims: dict[str, DataFrame], load_ts: datetime, touch: str
+        rows = self.store.fix(merged(target, batch, dim.key, dim.attrs, load_ts, touch))
+        counts = {k: int(v or 0) for k, v in rows.agg(*_counts()).first().asDict().items()}
+        start = self._last_id(dim.table, target, dim.id_col)
+        parts = None
+        if counts["inserted"] or counts["updated"] or not self.store.exists(dim.table):
+            rows = with_new_ids(rows, dim.key, dim.id_col, start, counts["inserted"], self.store.fix)
+            parts = self.store.save(dim.table, rows, dim.schema)
+        self._publish(dim.table, lambda old: parts or old, load_ts, counts, start)
+        return counts
+
+    def merge_fact(
+        self,
+        batch: DataFrame,
+        months: list[str],
+        load_ts: datetime,
+        touch: str = "changed",
+        rejected: int = 0,
+        more: Callable[[dict], None] | None = None,
     ) -> dict[str, int]:
-        best = fact_candidates(good)
-        batch = (
-            lookup_ids(best, dims[CRAFTSMAN.table], dims[PRODUCT.table], dims[CUSTOMER.table])
-            .select(*S.FACT_ID_KEY, *S.FACT_ATTRS, CANDIDATES)
-            .withColumn("order_month", report_period("order_created_date"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        # a NULL or a repeated key refuses the write
-        counts = require_constraints(
-            batch, S.FACT_ID_KEY, S.FACT_ID_KEY, FACT_TABLE, {"kept": F.lit(True)}
-        )
-        candidates = int(batch.agg(F.sum(CANDIDATES)).first()[0] or 0)
+        """Merge fact rows in natural terms (see ``fact_candidates``) whose creation months are ``months``.
 
-        target = self.fact()
-        old_max = max_id(target, "order_id")
-        # months are bounded by the calendar, not by the data
-        months = [r[0] for r in batch.select("order_month").distinct().collect()]
-        in_batch_months = F.col("order_month").isin(months)
-        touched = target.where(in_batch_months)
-        untouched = target.where(~in_batch_months)
-        merged = upsert(
-            touched,
-            batch.select(*S.FACT_ID_KEY, *S.FACT_ATTRS),
-            S.FACT_ID_KEY,
-            S.FACT_ATTRS,
-            load_ts,
-            id_col="order_id",
-            touch=touch,
-            id_start=old_max,
-        ).withColumn("order_month", report_period("order_created_date"))
-        nxt = merged.unionByName(untouched)
-        written = self.store.write(FACT_TABLE, nxt, S.F_ORDER, partition_by=["order_month"])
-        batch.unpersist()
-        stamped = written.where(F.col("order_month").isin(months))
-        changes = stamped.agg(
-            *[F.count_if(c).alias(n) for n, c in _change_conditions("order_id", old_max, load_ts).items()]
-        ).first()
-        return {
-            "kept": counts["kept"],
-            "dropped": candidates - counts["kept"],
-            "inserted": int(changes["inserted"]),
-            "updated": int(changes["updated"]),
-        }
-
-    def _report(self, result: LoadResult) -> None:
-        """Log what a load did; a repetition of a completed load changes nothing and adds nothing."""
-        if not self.load_report().where(F.col("load_dttm") == F.lit(result.load_ts).cast("timestamp")).isEmpty():
-            return
-        rows = [
-            (result.load_ts, name, t["kept"], t["dropped"], t["inserted"], t["updated"], result.rejected)
-            for name, t in result.tables.items()
-        ]
-        self.store.append("load_report", self.spark.createDataFrame(rows, LOAD_REPORT), LOAD_REPORT)
-
-
-def _change_conditions(id_col: str, old_max: int, load_ts: datetime) -> dict[str, F.Column]:
-    stamped = F.col("load_dttm") == F.lit(load_ts).cast("timestamp")
-    return {"inserted": stamped & (F.col(id_col) > old_max), "updated": stamped & (F.col(id_col) <= old_max)}
+        Other months are not read, and only months with a changed row are written.  ``more`` is published
+        together with the fact.
+        """
+        batch = lookup_ids(batch, self.craftsmen(), self.products(), self.customers())
+        target = self.fact(months)
+        rows = merged(target, batch, S.FACT_ID_KEY, S.FACT_ATTRS, load_ts, touch)
+        rows = self.store.fix(rows.withColumn("order_month", report_period()))
+        there = F.col(CHANGE) != REMOVED
+        found = rows.groupBy("order_month").agg(
+            *_counts(),
+            F.count_if(there).alias("rows"),
+            *[F.unix_micros(f(F.when(there, F.col("load_dttm")))).alias(n) for f, n in ((F.min, "least"), (F.max, "most"))],
+        ).collect()
+        counts = {k: sum(int(r[k] or 0) for r in found) for k in COUNTED}
+        changed = {r["order_month"]: r.asDict() for r in found if r["inserted"] or r["updated"] or r["removed"]}
+        start = self._last_id(FACT_TABLE, target, "order_id")
+        parts: list[dict] = []
+        if changed:
+            rows = rows.where(F.col("order_month").isin(list(changed)))
+            rows = with_new_ids(rows, S.FACT_ID_KEY, "order_id", start, counts["inserted"], self.store.fix)
+            stats = {m: {k: r[k] for k in ("rows", "least", "most")} for m, r in changed.items()}
+            # a customer's orders lie together, for reports on a few customers
+            parts = self.store.save(FACT_TABLE, rows.where(there), S.F_ORDER, "order_month", ["customer_id"], stats)
+            if counts["removed"]:
+                gone = rows.where(~there).select("customer_id", F.lit(load_ts).cast("timestamp").alias("load_dttm")).distinct()
+                lost = [p | {"most": micros(load_ts)} for p in self.store.save(REMOVED_TABLE, gone, REMOVALS)]
+
+        def also(manifest: dict) -> None:
+            if counts["removed"]:
+                manifest["tables"].setdefault(REMOVED_TABLE, []).extend(lost)
+            if more:
+                more(manifest)
+
+        self._publish(FACT_TABLE, lambda old: replaced(old, set(changed), parts), load_ts, counts, start, rejected, also)
+        return counts
+
+    def _last_id(self, table: str, target: DataFrame, id_col: str) -> int:
+        """The greatest id ever given in a table."""
+        known = self.store.manifest().get("ids", {})
+        return known[table] if table in known else max_id(target, id_col)
+
+    def _publish(
+        self,
+        table: str,
+        parts: Callable[[list[dict]], list[dict]],
+        load_ts: datetime,
+        counts: dict[str, int],
+        last_id: int,
+        rejected: int = 0,
+        also: Callable[[dict], None] | None = None,
+    ) -> None:
+        """Make a merged table current, in one step with what the load did to it.
+
+        A repeated load finds its rows merged already, so what it still does is added to the first count.
+        """
+        at = micros(load_ts)
+
+        def change(manifest: dict) -> None:
+            manifest["tables"][table] = parts(manifest["tables"].get(table, []))
+            manifest.setdefault("ids", {})[table] = last_id + counts["inserted"]
+            earlier = [r for r in manifest["loads"] if (r["at"], r["table_name"]) == (at, table)]
+            row = {"at": at, "table_name": table, "kept": counts["kept"], "dropped": counts["dropped"], "rejected": rejected}
+            for k in ("inserted", "updated", "removed"):
+                row[k] = counts[k] + sum(r[k] for r in earlier)
+            manifest["loads"] = [r for r in manifest["loads"] if r not in earlier] + [row]
+            if also:
+                also(manifest)
+
+        self.store.publish(change)
+
+
+#: What a merge counts: rows by what happened to them, batch keys, and candidates dropped for them.
+COUNTED = ["inserted", "updated", "removed", "kept", "dropped"]
+
+
+def _counts() -> list[F.Column]:
+    changes = [F.count_if(F.col(CHANGE) == c).alias(c) for c in (INSERTED, UPDATED, REMOVED)]
+    return [*changes, F.count(CANDIDATES).alias("kept"), F.sum(F.col(CANDIDATES) - 1).alias("dropped")]
 
 
 def _dimension_cte(name: str, id_col: str, key: list[str], attrs: list[str]) -> str:

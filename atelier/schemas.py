@@ -49,8 +49,14 @@ EXPECTED_TYPES = {f.name: f.dataType for f in EXTRACTED_ORDER_ROW.fields}
 
 #: order tables, in the order the systems were onboarded
 ORDER_TABLES = ["wide_orders", "catalog_orders", "shop_orders", "feed_orders"]
-#: entity tables of the systems that deliver orders without their attributes
-ENTITY_TABLES = ["catalog_products", "shop_craftsmen", "shop_customers", "feed_customers"]
+#: the entity tables that each system's orders are joined to
+ENTITIES_OF = {
+    "wide_orders": [],
+    "catalog_orders": ["catalog_products"],
+    "shop_orders": ["shop_craftsmen", "shop_customers"],
+    "feed_orders": ["feed_customers"],
+}
+ENTITY_TABLES = [table for tables in ENTITIES_OF.values() for table in tables]
 SOURCE_TABLES = [
     "wide_orders",
     "catalog_products",

@@ -38,6 +38,9 @@ def conformed_sources(
     tables in ``systems`` (default: all four) and their entity tables are read.
     """
 
+    names = systems or S.ORDER_TABLES
+    sources.open([*names, *[t for n in names for t in S.ENTITIES_OF[n]]])
+
     def orders(name: str) -> DataFrame:
         df = sources.orders(name, cutoff)
         return latest_rows(df) if latest else df
@@ -50,7 +53,7 @@ def conformed_sources(
         ),
         "feed_orders": lambda: conform_feed(orders("feed_orders"), sources.table("feed_customers")),
     }
-    return {name: builders[name]() for name in (systems or S.ORDER_TABLES)}
+    return {name: builders[name]() for name in names}
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

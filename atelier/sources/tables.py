@@ -9,6 +9,7 @@ reports such differences from the raw files.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,13 +65,21 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
         self.overrides = dict(overrides or {})
+        self._read: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
         if self.source_dir is None:
             raise KeyError(f"no source directory and no frame for {name}")
-        return read_raw(self.spark, self.source_dir, name)
+        if name not in self._read:
+            self._read[name] = read_raw(self.spark, self.source_dir, name)
+        return self._read[name]
+
+    def open(self, names: list[str]) -> None:
+        """Look at the files' schemas at the same time; each takes a small Spark job."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(self.raw, names))
 
     def table(self, name: str) -> DataFrame:
         return conform_types(self.raw(name), name)
@@ -81,16 +90,3 @@ class Sources:
         if cutoff is not None:
             df = df.where(F.col("extracted_at") <= F.lit(cutoff))
         return df
-
-    def only(self, systems: list[str]) -> Sources:
-        """The same delivery restricted to some order tables; the others are empty."""
-        frames = dict(self.overrides)
-        for name in S.ORDER_TABLES:
-            if name not in systems:
-                frames[name] = self.table(name).limit(0)
-        return Sources(self.spark, self.source_dir, frames)
-
-    def with_frames(self, frames: Mapping[str, DataFrame]) -> Sources:
-        merged = dict(self.overrides)
-        merged.update(frames)
-        return Sources(self.spark, self.source_dir, merged)
