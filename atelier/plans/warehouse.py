@@ -166,16 +166,16 @@ class Warehouse:
             F.count("reason").alias("rejected"), F.collect_set(F.when(F.col("reason").isNull(), F.col("order_month"))).alias("months")
         )
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
-            merges = [pool.submit(self._merge_dimension, d, resolve_candidates(good, d.key, d.attrs), load_ts, touch) for d in DIMENSIONS]
+            merges = [pool.submit(self.merge_dimension, d, resolve_candidates(good, d.key, d.attrs), load_ts, touch) for d in DIMENSIONS]
             result.rejected, months = pool.submit(summary.first).result()
-            self._quarantine(staged.where(F.col("reason").isNotNull()), load_ts, result.rejected)
+            self.quarantine_rows(staged.where(F.col("reason").isNotNull()), load_ts, result.rejected)
             for dim, merge in zip(DIMENSIONS, merges, strict=True):
                 result.tables[dim.table] = merge.result()
         result.tables[FACT_TABLE] = self.merge_fact(fact_candidates(good), sorted(months), load_ts, touch, rejected=result.rejected)
         self.store.clear()
         return result
 
-    def _quarantine(self, rejects: DataFrame, load_ts: datetime, n: int) -> None:
+    def quarantine_rows(self, rejects: DataFrame, load_ts: datetime, n: int) -> None:
         """Replace the rejects of this load time, so that a repeated load leaves them as they were."""
         at = micros(load_ts)
         rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp"))
@@ -187,7 +187,7 @@ class Warehouse:
 
         self.store.publish(change)
 
-    def _merge_dimension(self, dim: Dimension, batch: DataFrame, load_ts: datetime, touch: str = "changed") -> dict[str, int]:
+    def merge_dimension(self, dim: Dimension, batch: DataFrame, load_ts: datetime, touch: str = "changed") -> dict[str, int]:
         target = self.dimension(dim)
         rows = self.store.fix(merged(target, batch, dim.key, dim.attrs, load_ts, touch))
         counts = {k: int(v or 0) for k, v in rows.agg(*_counts()).first().asDict().items()}
