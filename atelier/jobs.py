@@ -13,7 +13,8 @@ calendar points the marketplace reports on: the end of 2023, the middle of
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+import secrets
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,11 @@ def quarter_ends(first_year: int = 2022, last_year: int = 2025) -> list[datetime
     return out
 
 
+def quarter_seconds() -> list[datetime]:
+    """The last full second of every quarter, 2022 through 2025."""
+    return [moment.replace(microsecond=0) for moment in quarter_ends()]
+
+
 def run_time() -> datetime:
     """The load time of a one-off run, captured once."""
     return datetime.now(timezone.utc).replace(microsecond=0)
@@ -409,17 +415,85 @@ def reconcile(mart: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mart after a run that stopped after its fact write and was started again."""
+    """The mart after a run that was stopped in the middle of each of its writes in turn, and started again."""
+    from atelier.plans.drill import run_with_stops
+
     wh, mart = refreshed_mart(spark, source_dir, [END_2023], "rerun")
     sources = Sources(spark, source_dir)
-    # the interrupted run: dimensions and fact written, mart and log not
-    wh.load(sources, load_ts=END_2025, cutoff=END_2025)
-    # the rerun repeats the whole cutoff
-    wh.load(sources, load_ts=END_2025, cutoff=END_2025)
-    mart.refresh(wh)
+
+    def run(store: TableStore) -> None:
+        warehouse = Warehouse(store)
+        warehouse.load(sources, load_ts=END_2025, cutoff=END_2025)
+        Mart(store).refresh(warehouse)
+
+    run_with_stops(spark, wh.store.root, run)
     return mart.mart()
 
 
+def roll_back_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after undoing the end-2025 load of a warehouse and its report, in natural terms and ids."""
+    wh, _ = refreshed_mart(spark, source_dir, [END_2023, MID_2024, END_2025], "roll-back")
+    wh.return_to(MID_2024)
+    return wh.natural_fact().select(*NATURAL_FACT, "load_dttm", "craftsman_id", "product_id", "customer_id")
+
+
+def load_history(spark: SparkSession, source_dir: str, cutoffs: list[datetime] | None = None) -> DataFrame:
+    """Rows that each quarterly load inserted, updated and rejected, per warehouse table."""
+    wh = warehouse_by_batch(spark, source_dir, cutoffs or quarter_seconds(), "load-history")
+    return wh.load_report().select("load_dttm", "table_name", "inserted", "updated", "rejected")
+
+
+def settle_craftsmen(spark: SparkSession, source_dir: str, cutoffs: list[datetime] | None = None) -> DataFrame:
+    """The ledger of what craftsmen have earned, booked after each quarterly load."""
+    from atelier.plans.settlement import book, ledger
+
+    wh = new_warehouse(spark, "settlement")
+    sources = Sources(spark, source_dir)
+    for cutoff in cutoffs or quarter_seconds():
+        wh.load(sources, load_ts=cutoff, cutoff=cutoff)
+        book(wh, cutoff)
+    return ledger(wh)
+
+
+def forget_inactive_customers(spark: SparkSession, source_dir: str, since: date = date(2023, 7, 1)) -> DataFrame:
+    """Customers after erasing those without an order since July 2023 and loading the same sources again."""
+    from atelier.plans.forgetting import customers_with_totals, forget, inactive_customers
+
+    wh = Warehouse(TableStore(spark, new_run_dir(spark, "forget")), erasure_key=secrets.token_hex(32))
+    mart = Mart(wh.store)
+    first = run_time()
+    wh.load(Sources(spark, source_dir), load_ts=first)
+    mart.rebuild(wh)
+    forget(wh, inactive_customers(wh, since), first + timedelta(seconds=1))
+    mart.refresh(wh)
+    wh.store.drop_history()
+    wh.load(Sources(spark, source_dir), load_ts=first + timedelta(seconds=2))
+    return customers_with_totals(wh)
+
+
+def trace_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the load made of every source order."""
+    from atelier.plans.tracing import trace_orders as trace
+
+    return trace(loaded_warehouse(spark, source_dir, "trace"), Sources(spark, source_dir))
+
+
+# -- histories of the sources ----------------------------------------------------------
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status each order was seen in, and for how long."""
+    from atelier.plans.histories import order_status_history as history
+
+    return history(Sources(spark, source_dir))
+
+
+def address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated addresses of customers and craftsmen."""
+    from atelier.plans.histories import address_history as history
+
+    return history(Sources(spark, source_dir))
+
+
 # -- conforming the sources -----------------------------------------------------------
 
 def conform_wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -584,6 +658,13 @@ def top_craftsmen_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return top(lines_of(wh), wh.craftsmen())
 
 
+def related_craftsmen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every craftsman the five others whose customers overlap most with theirs."""
+    from atelier.plans.analytics import related_craftsmen as related
+
+    return related(loaded_warehouse(spark, source_dir, "related").fact())
+
+
 def monthly_platform_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Platform earnings, spend, orders and active customers per month."""
     from atelier.plans.analytics import monthly_platform_revenue as revenue

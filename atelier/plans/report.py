@@ -253,3 +253,19 @@ SELECT * FROM (
          c.craftsman_name, c.craftsman_email, s.spent, s.orders
   FROM sales s JOIN d_craftsman c USING (craftsman_id)
 ) WHERE rank <= 10"""
+
+#: Reference SQL for related_craftsmen: every two craftsmen compared.
+RELATED_CRAFTSMEN_SQL = with_ctes(STAGED_ORDERS_CTES, WAREHOUSE_CTES) + """,
+met AS (SELECT DISTINCT craftsman_id, customer_id FROM f_order),
+sizes AS (SELECT craftsman_id, count(*) AS n FROM met GROUP BY 1),
+shared AS (
+  SELECT a.craftsman_id, b.craftsman_id AS related_craftsman_id, count(*) AS shared_customers
+  FROM met a JOIN met b ON a.customer_id = b.customer_id AND a.craftsman_id <> b.craftsman_id GROUP BY 1, 2
+),
+compared AS (
+  SELECT s.*, shared_customers / (x.n + y.n - shared_customers) AS similarity
+  FROM shared s JOIN sizes x ON s.craftsman_id = x.craftsman_id JOIN sizes y ON s.related_craftsman_id = y.craftsman_id
+)
+SELECT craftsman_id, row_number() OVER (PARTITION BY craftsman_id ORDER BY similarity DESC, shared_customers DESC, related_craftsman_id) AS rank,
+       related_craftsman_id, shared_customers, similarity
+FROM compared QUALIFY rank <= 5"""

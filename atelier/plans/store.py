@@ -203,7 +203,7 @@ class TableStore:
             self._remove(folder)
 
     def _remove(self, folder: str) -> None:
-        if folder not in self._written:
+        if folder not in self._written and folder.rsplit("/", 1)[0] not in self._written:
             raise ValueError(f"{folder} was not written by this run")
         self._fs.delete(self._Path(f"{self.root}/{folder}"), True)
         self._written.discard(folder)
@@ -217,12 +217,19 @@ class TableStore:
         with self._lock:
             self.clear()
             newest = self.version()
-            current = {p["folder"] for parts in self.manifest(newest)["tables"].values() for p in parts}
+            parts = [p for parts in self.manifest(newest)["tables"].values() for p in parts]
+            current = {p["folder"] for p in parts}
+            months = {(p["folder"], p["value"]) for p in parts}
             tables = [n for n in self._names("") if n[0] not in "_."]
             old = [f"{t}/{n}" for t in tables for n in self._names(t) if f"{t}/{n}" not in current]
             old += [f"{_MANIFESTS}/{n}" for n in self._names(_MANIFESTS) if n.endswith(".json") and int(n[:-5]) < newest]
-            for folder in [f for f in old if f in self._written]:
-                self._remove(folder)
+            # months that a later write has replaced
+            for folder, by in {(p["folder"], p["by"]) for p in parts if p["by"]}:
+                values = {n: unquote(n.split("=", 1)[1]) for n in self._names(folder) if n.startswith(f"{by}=")}
+                old += [f"{folder}/{n}" for n, value in values.items() if (folder, value) not in months]
+            for folder in old:
+                if folder in self._written or folder.rsplit("/", 1)[0] in self._written:
+                    self._remove(folder)
             return [f for f in old if self._fs.exists(self._Path(f"{self.root}/{f}"))]
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from atelier import schemas as S
 from atelier.functions import report_period
+from atelier.operators.masking import masked, person_hash
 from atelier.operators.resolve import CANDIDATES, resolve_candidates
 from atelier.operators.upsert import CHANGE, INSERTED, REMOVED, UPDATED, max_id, merged, with_new_ids
 from atelier.plans.store import TableStore, instant, micros, replaced
@@ -45,6 +46,9 @@ CUSTOMER = Dimension("d_customer", "customer_id", S.CUSTOMER_KEY, S.CUSTOMER_ATT
 DIMENSIONS = [CRAFTSMAN, PRODUCT, CUSTOMER]
 FACT_TABLE = "f_order"
 QUARANTINE_TABLE = "quarantine"
+#: keyed hashes of erased customers
+ERASED_TABLE = "erased_customers"
+ERASED = T.StructType([T.StructField("hash", T.StringType()), T.StructField("erased_id", T.LongType())])
 #: customers that lost a fact, and when
 REMOVED_TABLE = "removed_facts"
 REMOVALS = T.StructType([T.StructField("customer_id", T.LongType()), S.LOAD_DTTM])
@@ -74,6 +78,16 @@ class LoadResult:
     tables: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
+def customer_fillers(customer_id: F.Column) -> dict[str, F.Column]:
+    """What stands in an erased customer's columns: never NULL, as keys and reports need values."""
+    return {
+        "customer_name": F.concat(F.lit("erased customer "), customer_id.cast("string")),
+        "customer_email": F.lit(""),
+        "customer_address": F.lit(""),
+        "customer_birthday": F.lit("1900-01-01").cast("date"),
+    }
+
+
 def fact_candidates(good: DataFrame) -> DataFrame:
     """One candidate per fact key in natural terms: the greatest (completion, status)."""
     return resolve_candidates(good, S.FACT_NATURAL_KEY, S.FACT_ATTRS)
@@ -107,9 +121,11 @@ def fact_in_natural_terms(
 class Warehouse:
     """The star schema kept in a ``TableStore``."""
 
-    def __init__(self, store: TableStore) -> None:
+    def __init__(self, store: TableStore, erasure_key: str | None = None) -> None:
+        """``erasure_key`` recognises erased customers in later deliveries; it is not stored."""
         self.store = store
         self.spark = store.spark
+        self.erasure_key = erasure_key
 
     # -- reading -----------------------------------------------------------
     def dimension(self, dim: Dimension) -> DataFrame:
@@ -136,6 +152,26 @@ class Warehouse:
         rows = [(instant(r["at"]), *[r[f.name] for f in LOAD_REPORT.fields[1:]]) for r in self.store.manifest()["loads"]]
         return self.spark.createDataFrame(rows, LOAD_REPORT)
 
+    def return_to(self, load_ts: datetime) -> None:
+        """Undo all later loads: every table of the store is again as it was after a load and what followed it.
+
+        All tables change in one step.  The states in between stay in the store's history.
+        """
+        at = micros(load_ts)
+        for version in range(self.store.version(), 0, -1):
+            state = self.store.manifest(version)
+            if state["loads"] and max(r["at"] for r in state["loads"]) == at:
+                break
+        else:
+            raise ValueError(f"the store has no state after a load at {load_ts}")
+
+        def change(manifest: dict) -> None:
+            manifest.clear()
+            manifest.update(state)
+
+        if state != self.store.manifest():
+            self.store.publish(change)
+
     def natural_fact(self) -> DataFrame:
         return fact_in_natural_terms(self.fact(), self.craftsmen(), self.products(), self.customers())
 
@@ -159,7 +195,7 @@ class Warehouse:
         so they run as concurrent Spark jobs; the fact waits for all three because it looks their ids up.
         """
         result = LoadResult(load_ts)
-        staged = self.store.fix(staged.withColumns({"reason": reject_reason(), "order_month": report_period()}))
+        staged = self.store.fix(self.without_erased(staged).withColumns({"reason": reject_reason(), "order_month": report_period()}))
         good = staged.where(F.col("reason").isNull()).drop("reason")
         # months are bounded by the calendar, not by the data
         summary = staged.agg(
@@ -168,15 +204,27 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
             merges = [pool.submit(self.merge_dimension, d, resolve_candidates(good, d.key, d.attrs), load_ts, touch) for d in DIMENSIONS]
             result.rejected, months = pool.submit(summary.first).result()
-            self.quarantine_rows(staged.where(F.col("reason").isNotNull()), load_ts, result.rejected)
+            quarantined = self.quarantined(staged.where(F.col("reason").isNotNull()), load_ts, result.rejected)
             for dim, merge in zip(DIMENSIONS, merges, strict=True):
                 result.tables[dim.table] = merge.result()
-        result.tables[FACT_TABLE] = self.merge_fact(fact_candidates(good), sorted(months), load_ts, touch, rejected=result.rejected)
+        result.tables[FACT_TABLE] = self.merge_fact(fact_candidates(good), sorted(months), load_ts, touch, result.rejected, quarantined)
         self.store.clear()
         return result
 
-    def quarantine_rows(self, rejects: DataFrame, load_ts: datetime, n: int) -> None:
-        """Replace the rejects of this load time, so that a repeated load leaves them as they were."""
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Order rows with fillers in place of the data of erased customers."""
+        if not self.store.exists(ERASED_TABLE):
+            return rows
+        if self.erasure_key is None:
+            raise ValueError("customers were erased from this warehouse; loading needs its erasure key")
+        person = person_hash(self.erasure_key, "customer_name", "customer_email", "customer_birthday")
+        return masked(rows, self.store.read(ERASED_TABLE, ERASED), person, customer_fillers(F.col("erased_id")), S.CUSTOMER_KEY)
+
+    def quarantined(self, rejects: DataFrame, load_ts: datetime, n: int) -> Callable[[dict], None]:
+        """Save the ``n`` rejects of a load; they become current with its facts.
+
+        They replace those of the same load time, so that a repeated load leaves them as they were.
+        """
         at = micros(load_ts)
         rows = rejects.withColumn("load_dttm", F.lit(load_ts).cast("timestamp"))
         parts = [p | {"load": at} for p in self.store.save(QUARANTINE_TABLE, rows, QUARANTINE)] if n else []
@@ -185,7 +233,7 @@ class Warehouse:
             earlier = [p for p in manifest["tables"].get(QUARANTINE_TABLE, []) if p.get("load") != at]
             manifest["tables"][QUARANTINE_TABLE] = earlier + parts
 
-        self.store.publish(change)
+        return change
 
     def merge_dimension(self, dim: Dimension, batch: DataFrame, load_ts: datetime, touch: str = "changed") -> dict[str, int]:
         target = self.dimension(dim)
@@ -230,7 +278,8 @@ class Warehouse:
         if changed:
             rows = rows.where(F.col("order_month").isin(list(changed)))
             rows = with_new_ids(rows, S.FACT_ID_KEY, "order_id", start, counts["inserted"], self.store.fix)
-            stats = {m: {k: r[k] for k in ("rows", "least", "most")} for m, r in changed.items()}
+            # removals count as changes too
+            stats = {m: {"rows": r["rows"], "least": r["least"], "most": max(r["most"] or 0, micros(load_ts))} for m, r in changed.items()}
             # a customer's orders lie together, for reports on a few customers
             parts = self.store.save(FACT_TABLE, rows.where(there), S.F_ORDER, "order_month", ["customer_id"], stats)
             if counts["removed"]:

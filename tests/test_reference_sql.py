@@ -6,7 +6,7 @@ import pytest
 from oracle import compare, duckdb_rows
 
 from atelier import jobs
-from atelier.plans import audits, report, warehouse
+from atelier.plans import analytics, audits, histories, report, tracing, warehouse
 from atelier.sources import staging
 
 CASES = {
@@ -32,6 +32,12 @@ CASES = {
     "completion_time_by_category": (jobs.completion_time_by_category, report.COMPLETION_TIME_BY_CATEGORY_SQL),
     "customer_retention_cohorts": (jobs.customer_retention_cohorts, report.CUSTOMER_RETENTION_COHORTS_SQL),
     "top_craftsmen_by_revenue": (jobs.top_craftsmen_by_revenue, report.TOP_CRAFTSMEN_BY_REVENUE_SQL),
+    "status_counts_per_month": (jobs.status_counts_per_month, report.STATUS_COUNTS_PER_MONTH_SQL),
+    "monthly_spend_and_fee": (jobs.monthly_spend_and_fee, report.MONTHLY_SPEND_AND_FEE_SQL),
+    "related_craftsmen": (jobs.related_craftsmen, report.RELATED_CRAFTSMEN_SQL),
+    "trace_orders": (jobs.trace_orders, tracing.TRACE_ORDERS_SQL),
+    "order_status_history": (jobs.order_status_history, histories.ORDER_STATUS_HISTORY_SQL),
+    "address_history": (jobs.address_history, histories.ADDRESS_HISTORY_SQL),
     "audit_nulls": (jobs.audit_nulls, audits.AUDIT_NULLS_SQL),
     "audit_duplicate_order_ids": (jobs.audit_duplicate_order_ids, audits.AUDIT_DUPLICATE_ORDER_IDS_SQL),
     "audit_duplicate_customer_product": (
@@ -58,7 +64,7 @@ def test_matches_reference_sql(spark, tiny_dir, name):
     assert only_spark == [] and only_sql == []
 
 
-@pytest.mark.parametrize("name", ["customer_report", "stage_sources", "audit_nulls", "audit_orphan_orders"])
+@pytest.mark.parametrize("name", ["customer_report", "stage_sources", "audit_nulls", "audit_orphan_orders", "trace_orders", "order_status_history", "address_history"])
 def test_matches_reference_sql_on_dirty_tables(spark, name):
     """The small copy of the tables with extra NULLs, repeated rows and repeated keys."""
     path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -67,3 +73,9 @@ def test_matches_reference_sql_on_dirty_tables(spark, name):
     query, sql = CASES[name]
     only_spark, only_sql = compare(query(spark, path), duckdb_rows(path, sql))
     assert only_spark == [] and only_sql == []
+
+
+def test_customers_of_many_craftsmen_are_compared_in_parts(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(analytics, "MANY_CRAFTSMEN", 3)
+    only_spark, only_sql = compare(jobs.related_craftsmen(spark, tiny_dir), duckdb_rows(tiny_dir, report.RELATED_CRAFTSMEN_SQL))
+    assert only_spark == [] and only_sql == []
