@@ -9,6 +9,7 @@ a piece.  The ids are therefore those of the whole text.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,6 +28,16 @@ MARKED_PIECES = 200
 _ENDING = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
+@lru_cache(maxsize=100_000)
+def ends_word(char: str) -> bool:
+    """Whether a character is a letter and stays one when the tokenizer normalises it.
+
+    Some letters become another letter and a combining mark, which the tokenizer keeps with the
+    punctuation after it.
+    """
+    return char.isalpha() and all(c.isalpha() for c in unicodedata.normalize("NFC", unicodedata.normalize("NFC", char).lower()))
+
+
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
@@ -66,7 +77,7 @@ class TextEncoder:
     def _parts(self, piece: str) -> tuple[str, ...]:
         """A piece as a word and the punctuation after it, where it is both."""
         word = piece.rstrip(_ENDING)
-        if len(word) == len(piece) or not word[-1:].isalpha():
+        if len(word) == len(piece) or not ends_word(word[-1:]):
             return (piece,)
         return word, ("" if self._drops_space else "\1") + piece[len(word) :]
 

@@ -2,6 +2,7 @@
 
 import io
 import os
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -45,6 +46,17 @@ def test_pieces_give_the_whole_texts_ids(spark, tiny_dir, tokenizer_dir, name, d
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == whole(path, text)[:-1], repr(text)[:80]
 
 
+def test_letters_that_normalise_to_a_letter_and_a_mark(tokenizer_dir):
+    """Punctuation after any letter, alone and in a word."""
+    letters = [c for c in map(chr, range(0x80, 0x30000)) if c.isalpha() and (len(unicodedata.normalize("NFC", c.lower())) > 1 or ord(c) % 97 == 0)]
+    assert "\u0130" in letters and "\u095c" in letters and "\ufb2a" in letters
+    for name, drops_space in [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)]:
+        path = os.path.join(tokenizer_dir, name)
+        encoder = TextEncoder(path, drops_space)
+        for text in [f"{c}. a{c}, {c}b{c}!" for c in letters]:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(path, text)[:-1], ascii(text)
+
+
 @pytest.mark.parametrize("ids", [[5], [7] * 9, list(range(100)), [0, 2**32 - 1] * 50, [2**32 - 1], [3] * 99 + [50_000]])
 def test_blocks(ids):
     block = np.array(ids, "<u4")
