@@ -85,14 +85,20 @@ class Segmenter:
         best = [0.0]
         for into in steps[1:]:
             best.append(max(best[start] + score for start, score, _ in into))
-        out, waiting = [], [(-best[-1], (), len(word), 0.0)]
+        # of equally good ways the one begun last goes on first, and smaller ids are begun last
+        out, waiting, begun = [], [(-best[-1], 0, len(word), 0.0, None)], 0
         while waiting and len(out) < self.n:
-            _, ids, place, score = heapq.heappop(waiting)
+            _, _, place, score, way = heapq.heappop(waiting)
             if not place:
-                out.append((score, _packed(ids[::-1])))
+                parts = []
+                while way:
+                    parts.append(way[0])
+                    way = way[1]
+                out.append((score, _packed(chain.from_iterable(parts))))
                 continue
-            for start, more, new in steps[place]:
-                heapq.heappush(waiting, (-(best[start] + more + score), ids + new[::-1], start, more + score))
+            for start, more, new in sorted(steps[place], key=lambda step: step[2][::-1], reverse=True):
+                begun -= 1
+                heapq.heappush(waiting, (-(best[start] + more + score), begun, start, more + score, (new, way)))
         return out
 
     def _best(self, word: str) -> tuple[float, float, bytes]:

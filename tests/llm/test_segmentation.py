@@ -1,6 +1,8 @@
 """Segmentations against a list of all ways to cut a text, and exact round trips."""
 
 import os
+import random
+import tracemalloc
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +37,18 @@ def test_best_ways(model, text):
     assert len({ids for _, ids in got}) == len(got)
 
 
+def test_long_word_takes_little_memory(model):
+    """A made-up text without spaces, in which every pair of letters may be one piece."""
+    text = "".join(random.Random(3).choice("etaoinsrhl") for _ in range(40_000))
+    use = Segmenter(model, 3)
+    tracemalloc.start()
+    ways = use.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len({ids for _, ids in ways}) == 3 and all(use.decode(ids) == text for _, ids in ways)
+    assert peak < 4000 * len(text)
+
+
 def test_round_trips(spark, corpus, tiny_dir, model):
     library = SentencePieceProcessor(model_file=model)
     odd = [None, "", " ", "a  b \n\n c", "word " * 9000, "\x00\x01", "ééé"]
