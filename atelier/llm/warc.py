@@ -161,7 +161,8 @@ def normalise_all(written: DataFrame, folder: str) -> DataFrame:
     large = written.where(F.col("size") >= LEAST_SHARED_BYTES).select("digest", F.struct("page_id", "path", "number").alias("at"))
     last = large.groupBy("digest").agg(F.max("at").alias("last"), F.count("*").alias("n")).where("n > 1")
     shared = large.join(last, "digest").where("at != last").select("at.path", F.struct("at.number", F.col("last.page_id").alias("same_as")).alias("one"))
-    files = written.select("path").distinct().join(shared.groupBy("path").agg(F.collect_list("one").alias("shared")), "path", "left")
+    paths = keep(written.select("path").distinct(), "streams")
+    files = paths.join(shared.groupBy("path").agg(F.collect_list("one").alias("shared")), "path", "left")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +181,8 @@ def normalise_all(written: DataFrame, folder: str) -> DataFrame:
                     spans[-1][2] += size
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*spans, strict=True)], names=["path", "start", "size"])
 
-    return files.mapInArrow(rewrite, "path string, start long, size long")
+    # a task for each file: there are few, so Spark would give them all to one
+    return files.repartition(max(1, paths.count())).mapInArrow(rewrite, "path string, start long, size long")
 
 
 def read_archives(spans: DataFrame) -> DataFrame:
@@ -222,4 +224,4 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").where(F.col("page_id").isNotNull())
     written = keep(write_streams(rows, new_folder(spark, "streams")), "streams-written")
     spans = keep(normalise_all(written, new_folder(spark, "archives")), "archive-spans")
-    return read_archives(spans.repartition("path", "start"))
+    return read_archives(spans.repartition(max(1, spans.count())))
