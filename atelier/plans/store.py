@@ -142,6 +142,8 @@ class TableStore:
             df = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
             if kept[0]["by"] and kept[0]["value"] is not None:
                 df = df.where(F.col(kept[0]["by"]).isin([p["value"] for p in kept]))
+            # the column that folders are named by would come last
+            df = df.select(*schema.names)
             out = df if out is None else out.unionByName(df)
         return self.spark.createDataFrame([], schema) if out is None else out
 
