@@ -5,7 +5,8 @@ Luhn's or the mod-97 checksum).  It then scores what the kind is worth by itself
 the kind's context words stands shortly before it; matches below `LEAST_SCORE` are dropped.
 
 Patterns are possessive where this changes no match, so that long runs of letters or digits take
-linear time.
+linear time.  Positions and masked texts grow match by match; they do so in blocks of matches, because
+appending to a whole text's result would copy it for each match.
 """
 
 from __future__ import annotations
@@ -92,29 +93,49 @@ SCORED_KINDS = [
 ]
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body with a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array with at least one item, cut into about as many blocks as a block has items."""
+
+    def cut(whole: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(whole), size), lambda first: F.slice(whole, first, size))
+
+    return _let(items, cut)
+
+
 def _locate(text: Column, kind: Kind) -> Column:
     """The kind's valid matches: positions follow from the lengths of matches and of what lies between."""
     pieces = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match")
     )
-    nothing = F.array().cast("array<struct<start: int, end: int, match: string>>")
+    nothing = F.array().cast("array<struct<start: int, end: int, match: string, lead: string>>")
 
     def step(state: Column, piece: Column) -> Column:
         start = state.at + F.length(piece.gap)
         end = start + F.coalesce(F.length(piece.match), F.lit(0))
-        here = F.array(F.struct(start.alias("start"), end.alias("end"), piece.match.alias("match")))
+        lead = F.substring(F.concat(state.lead, piece.gap), -CONTEXT_CHARS, CONTEXT_CHARS) if kind.context else F.lit("")
+        after = F.concat(lead, F.coalesce(piece.match, F.lit(""))) if kind.context else lead
+        here = F.array(F.struct(start.alias("start"), end.alias("end"), piece.match.alias("match"), lead.alias("lead")))
         spans = F.when(piece.match.isNull(), state.spans).otherwise(F.concat(state.spans, here))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(end.alias("at"), after.alias("lead"), spans.alias("spans"))
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda s: s.spans)
+    def block_step(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state.at.alias("at"), state.lead.alias("lead"), nothing.alias("spans")), step)
+        return _let(inner, lambda s: F.struct(s.at.alias("at"), s.lead.alias("lead"), F.concat(state.blocks, F.array(s.spans)).alias("blocks")))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), F.array(nothing).alias("blocks"))
+    spans = F.aggregate(_blocks(pieces), begin, block_step, lambda s: F.flatten(s.blocks))
     valid = F.filter(spans, lambda s: F.coalesce(kind.valid(s.match), F.lit(False)))
 
     def scored(span: Column) -> Column:
         score = F.lit(kind.score)
         if kind.context:
-            first = F.greatest(span.start - CONTEXT_CHARS, F.lit(0))
-            near = F.substring(text, first + 1, span.start - first)
-            score += F.when(near.rlike(rf"(?i)(?<!\pL)(?:{kind.context})(?!\pL)"), CONTEXT_SCORE).otherwise(0.0)
+            score += F.when(span.lead.rlike(rf"(?i)(?<!\pL)(?:{kind.context})(?!\pL)"), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span.start.alias("start"), span.end.alias("end"), score.alias("score"))
 
     found = F.filter(F.transform(valid, scored), lambda s: s.score >= LEAST_SCORE)
@@ -140,14 +161,26 @@ def listed(found: Column) -> Column:
 def masked(text: Column, found: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first names all."""
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state.at + 1, span.start - state.at)
-        more = F.when(span.start >= state.at, F.concat(state.out, gap, F.lit("["), span.kind, F.lit("]"))).otherwise(state.out)
-        return F.struct(F.greatest(state.at, span.end).alias("at"), more.alias("out"))
+    def block_step(state: Column, block: Column) -> Column:
+        end = F.greatest(state.at, F.array_max(F.transform(block, lambda span: span.end)))
+        here = F.struct(end.alias("end"), F.substring(text, state.at + 1, end - state.at).alias("text"))
+
+        def mask(part: Column) -> Column:
+            def step(inner: Column, span: Column) -> Column:
+                gap = F.substring(part.text, inner.at - state.at + 1, span.start - inner.at)
+                more = F.when(span.start >= inner.at, F.concat(inner.out, gap, F.lit("["), span.kind, F.lit("]"))).otherwise(inner.out)
+                return F.struct(F.greatest(inner.at, span.end).alias("at"), more.alias("out"))
+
+            out = F.aggregate(block, F.struct(state.at.alias("at"), F.lit("").alias("out")), step, lambda s: s.out)
+            return F.struct(part.end.alias("at"), F.concat(state.parts, F.array(out)).alias("parts"))
+
+        return _let(here, mask)
 
     by_start = F.array_sort(found, lambda a, b: F.when(a.start != b.start, a.start - b.start).otherwise(b.end - a.end))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(by_start, start, step, lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.aggregate(
+        _blocks(by_start), start, block_step, lambda s: F.concat(F.array_join(s.parts, ""), F.substring(text, s.at + 1, F.length(text)))
+    )
     return F.when(F.size(found) > 0, whole).otherwise(text)
 
 

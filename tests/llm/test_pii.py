@@ -83,5 +83,31 @@ def test_masking_replaces_whole_spans(corpus):
     assert out == ["ü mail [email] or [phone]!", "none", ""]
 
 
+def test_thousands_of_matches_in_one_text(corpus):
+    """Made-up log lines, some with a number that counts only after a context word."""
+    lines = [f"10.0.{i % 256}.{i % 199} ü user{i}@host.example {'ssn' if i % 3 else 'part'} 123-45-{1000 + i % 9000}\n" for i in range(30_000)]
+    text = "".join(lines)
+    row = personal_data(corpus([text])).first()
+    expected = [s for v in plain_spans(text).values() for s in v]
+    assert row.n_ip == row.n_email == len(lines)
+    assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+    assert row.spans.count("ssn:") == sum(i % 3 > 0 for i in range(len(lines)))
+    docs = find_personal_data(corpus([text]))
+    out = docs.select(masked(F.col("text"), F.col("found"))).first()[0]
+    assert out == "".join(f"[ip] ü [email] {'ssn [ssn]' if i % 3 else line.split(' ', 3)[3].strip()}\n" for i, line in enumerate(lines))
+
+
+def test_overlapping_spans_are_masked_once(spark):
+    found = [(i, i + 3) for i in range(0, 40, 2)] + [(50, 52), (50, 60), (55, 70)]
+    docs = spark.createDataFrame([("x" * 80, [("k", a, b, 1.0) for a, b in found])], "text string, found array<struct<kind: string, start: int, end: int, score: double>>")
+    out = docs.select(masked(F.col("text"), F.col("found"))).first()[0]
+    expected, at = "", 0
+    for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
+        if start >= at:
+            expected += "x" * (start - at) + "[k]"
+        at = max(at, end)
+    assert out == expected + "x" * (80 - at)
+
+
 def test_empty_table(corpus):
     assert personal_data(corpus([])).collect() == []
