@@ -16,19 +16,26 @@ def model(tokenizer_dir):
     return os.path.join(tokenizer_dir, "piece_bpe_32k.model")
 
 
-def all_ways(use, text):
-    """Scores and ids of every way to cut the whole text, best first."""
+def all_ways(model, text):
+    """Scores and ids of every way to cut the whole text, best first, from the library's own list of pieces."""
+    library = SentencePieceProcessor(model_file=model)
+    listed = [i for i in range(library.get_piece_size()) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))]
+    pieces = {library.id_to_piece(i): (library.get_score(i), (i,)) for i in listed}
+    worst = min(score for score, _ in pieces.values() if score > -1e8)
     marked = "▁" + text.replace(" ", "▁")
+    for char in set(marked) - pieces.keys():
+        pieces[char] = (worst - 10, tuple(library.piece_to_id(f"<0x{b:02X}>") for b in char.encode()))
     ways = [[(0.0, ())]]
     for end in range(1, len(marked) + 1):
-        ways.append([(s + more, ids + new) for start, more, new in use._steps(marked, end) for s, ids in ways[start]])
+        steps = [(start, *pieces[marked[start:end]]) for start in range(end) if marked[start:end] in pieces]
+        ways.append([(s + more, ids + new) for start, more, new in steps for s, ids in ways[start]])
     return sorted(ways[-1], key=lambda w: -w[0])
 
 
 @pytest.mark.parametrize("text", ["to be", "a  b", "in\nthe in", " x", "é一\U0001f600", "\n", "the the", "a\tb "])
 def test_best_ways(model, text):
     use = Segmenter(model, 4)
-    expected = all_ways(use, text)
+    expected = all_ways(model, text)
     got = use.encode(text)
     assert [s for s, _ in got] == pytest.approx([s for s, _ in expected[:4]])
     valid = {ids: s for s, ids in expected}
@@ -37,6 +44,18 @@ def test_best_ways(model, text):
     assert len({ids for _, ids in got}) == len(got)
 
 
+def test_words_learnt_together_are_cut_as_alone(model):
+    """Made-up words, some long and some with characters that are no piece."""
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdetin ëж一\n.-]^\\1") for _ in range(draw.randrange(70))) for _ in range(500)]
+    together, alone = Segmenter(model, 3), Segmenter(model, 3)
+    for text, ways in zip(texts, together.encode_all(texts), strict=True):
+        best = [alone.word(word)[0] for word in alone._words(text)] if text else []
+        assert ways[0][1] == b"".join(ids for _, ids in best)
+        assert ways[0][0] == pytest.approx(sum(score for score, _ in best))
+        assert all(together.decode(ids) == text for _, ids in ways)
+
+
 def test_long_word_takes_little_memory(model):
     """A made-up text without spaces, in which every pair of letters may be one piece."""
     text = "".join(random.Random(3).choice("etaoinsrhl") for _ in range(40_000))
