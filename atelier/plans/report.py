@@ -11,7 +11,8 @@ through the big shuffle.
 Top category is per customer *and month*; top craftsman is per customer over
 all months, so every month of a customer carries the same craftsman.  Ties
 go to the smallest value unless ``ties='all'``, which keeps every tied
-winner and yields one row per tied category and tied craftsman.
+winner and yields one row per tied category and tied craftsman.  Products
+without a type count as a category of their own, NULL, the smallest value.
 """
 
 from __future__ import annotations
@@ -103,7 +104,10 @@ def customer_report(
         category = top_category(lines, ties).drop("n_orders")
         measures = monthly_measures(lines).join(category, ["customer_id", "report_period"], "inner")
     else:
-        measures = monthly_measures(lines, F.mode("product_type", deterministic=True).alias("top_product_category"))
+        # the mode skips NULLs, so a missing type becomes "" and any other one gets a character in front
+        marked = F.coalesce(F.concat(F.lit("="), "product_type"), F.lit(""))
+        measures = monthly_measures(lines, F.mode(marked, deterministic=True).alias("_type"))
+        measures = measures.withColumn("top_product_category", F.when(F.col("_type") != "", F.expr("substring(_type, 2)")))
     craftsman = top_craftsman(fact, ties).drop("n_orders")
     people = customers.select("customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email")
     report = (
@@ -133,7 +137,7 @@ category_counts AS (
 top_category AS (
   SELECT customer_id, report_period, product_type AS top_product_category, n_orders FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id, report_period
-                                 ORDER BY n_orders DESC, product_type) AS _rn FROM category_counts
+                                 ORDER BY n_orders DESC, product_type NULLS FIRST) AS _rn FROM category_counts
   ) WHERE _rn = 1
 ),
 craftsman_counts AS (
