@@ -23,21 +23,22 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas as S
-from atelier.functions import days_to_complete, exact_mean, median_days, money, platform_fee, report_period
+from atelier.functions import days_to_complete, money, platform_fee, report_period
 from atelier.operators.surrogate import number_rows
 from atelier.operators.upsert import max_id
 from atelier.plans.mart import LOG, MART, MART_TABLE, LOG_TABLE, Mart, with_descriptions
+from atelier.plans.report import monthly_measures, top_category, top_craftsman
 from atelier.plans.warehouse import FACT_TABLE, Warehouse
-from atelier.sources import Sources, stage_orders
+from atelier.sources import Extractions, Sources
 
 
-def literal_load(wh: Warehouse, sources: Sources, load_ts: datetime, cutoff: datetime | None = None) -> None:
+def literal_load(wh: Warehouse, extractions: Extractions, cutoff: datetime) -> None:
     """Merge with every matched row restamped, then fold statuses without a stamp."""
-    wh.merge_staged(stage_orders(sources, cutoff, normalize=False), load_ts, touch="always")
+    wh.load_extractions(extractions, cutoff, touch="always")
     fact = wh.fact()
     folded = fact.withColumn(
         "order_status",
@@ -48,6 +49,22 @@ def literal_load(wh: Warehouse, sources: Sources, load_ts: datetime, cutoff: dat
     wh.store.write(FACT_TABLE, folded, S.F_ORDER, partition_by=["order_month"])
 
 
+def repeated_measures(delta: DataFrame, mart: DataFrame) -> DataFrame:
+    """Measures per (customer, period) as if each order came once per mart row of its customer.
+
+    Sums and counts grow by that factor, medians and means don't change; so the orders need not be repeated.
+    ``known`` tells customers that the mart has.
+    """
+    times = F.coalesce("_times", F.lit(1))
+    counts = [c for c in S.REPORT_COLUMNS if c.startswith("count_order")]
+    mart_rows = mart.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_times"))
+    measures = monthly_measures(delta).join(mart_rows, "customer_id", "left")
+    total = money(F.col("total_spent") * times.cast("decimal(15,0)"))
+    return measures.withColumns(
+        {c: F.col(c) * times for c in counts} | {"total_spent": total, "platform_earnings": platform_fee(total), "known": F.col("_times").isNotNull()}
+    ).drop("_times")
+
+
 def literal_refresh(wh: Warehouse, mart: Mart, now: datetime) -> None:
     log = mart.log()
     watermark = log.agg(
@@ -57,52 +74,28 @@ def literal_refresh(wh: Warehouse, mart: Mart, now: datetime) -> None:
     current = mart.mart()
     delta = (
         wh.fact().withColumnRenamed("load_dttm", "order_load_dttm")
-        .join(wh.customers().withColumnRenamed("load_dttm", "customer_load_dttm"), "customer_id")
+        .join(wh.customers().select("customer_id", F.col("load_dttm").alias("customer_load_dttm")), "customer_id")
         .join(wh.products().select("product_id", "product_price", "product_type", F.col("load_dttm").alias("product_load_dttm")), "product_id")
-        .join(current.select("customer_id", F.col("customer_id").alias("exist_customer_id")), "customer_id", "left")
         .where((F.col("order_load_dttm") > w) | (F.col("customer_load_dttm") > w) | (F.col("product_load_dttm") > w))
         .withColumn("report_period", report_period("order_created_date"))
         .withColumn("days", days_to_complete())
     )
-    top_product = (
-        delta.groupBy("customer_id", "report_period", "product_type").agg(F.count("product_id").alias("n"))
-        .withColumn("r", F.rank().over(Window.partitionBy("customer_id", "report_period").orderBy(F.desc("n"))))
-        .where("r = 1").select("customer_id", "report_period", F.col("product_type").alias("top_product_category"))
-    )
-    top_craftsman = (
-        delta.groupBy("customer_id", "craftsman_id").agg(F.count("craftsman_id").alias("n"))
-        .withColumn("r", F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("n"))))
-        .where("r = 1").select("customer_id", F.col("craftsman_id").alias("top_craftsman_id"))
-    )
-    people = ["customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email"]
-
-    def result(rows: DataFrame) -> DataFrame:
-        joined = rows.join(top_product, ["customer_id", "report_period"]).join(top_craftsman, "customer_id")
-        agg = joined.groupBy(*people, "top_product_category", "top_craftsman_id", "report_period").agg(
-            F.sum("product_price").alias("_total"),
-            F.count("product_id").alias("count_order"),
-            median_days("days").alias("median_time_order_completed"),
-            F.count_if(F.col("order_status") == "created").alias("count_order_created"),
-            F.count_if(F.col("order_status") == "in_progress").alias("count_order_in_progress"),
-            F.count_if(F.col("order_status") == "delivery").alias("count_order_delivery"),
-            F.count_if(F.col("order_status") == "done").alias("count_order_done"),
-            F.count_if(F.col("order_status") != "done").alias("count_order_not_done"),
-        )
-        return (
-            agg.withColumn("total_spent", money("_total"))
-            .withColumn("platform_earnings", platform_fee("_total"))
-            .withColumn("avg_order_price", exact_mean("_total", "count_order"))
-            .select(*S.REPORT_COLUMNS)
-        )
-
-    inserts = result(delta.where(F.col("exist_customer_id").isNull()))
-    updates = result(delta.where(F.col("exist_customer_id").isNotNull()))
+    repeated = repeated_measures(delta, current)
+    category, craftsman = (top(delta, ties="all").drop("n_orders") for top in (top_category, top_craftsman))
+
+    def result(measures: DataFrame, category: DataFrame, craftsman: DataFrame) -> DataFrame:
+        joined = measures.join(category, ["customer_id", "report_period"]).join(craftsman, "customer_id")
+        return joined.join(wh.customers().drop("load_dttm"), "customer_id").select(*S.REPORT_COLUMNS)
+
+    inserts = result(repeated.where(~F.col("known")), category, craftsman)
     # one arbitrary update row per customer overwrites all of that customer's rows
-    one_per_customer = updates.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.monotonically_increasing_id()))
-    ).where("_rn = 1").drop("_rn")
+    one_per_customer = result(
+        repeated.where(F.col("known")).dropDuplicates(["customer_id"]),
+        category.dropDuplicates(["customer_id", "report_period"]),
+        craftsman.dropDuplicates(["customer_id"]),
+    )
     replaced = current.select("id", "customer_id").join(one_per_customer, "customer_id", "inner").select(*S.MART_COLUMNS)
-    untouched = current.join(one_per_customer.select("customer_id"), "customer_id", "left_anti")
+    untouched = current.join(delta.select("customer_id"), "customer_id", "left_anti")
     new_rows = number_rows(inserts, ["customer_id", "report_period", "top_product_category", "top_craftsman_id"], "id", start=max_id(current, "id"))
     nxt = untouched.select(*S.MART_COLUMNS).unionByName(replaced).unionByName(new_rows.select(*S.MART_COLUMNS))
     mart.store.write(MART_TABLE, with_descriptions(nxt), MART, partition_by=["report_period"])
@@ -126,8 +119,8 @@ def refresh_mart_literal(spark, source_dir: str, cutoffs: list[datetime]) -> Dat
     wh = Warehouse(TableStore(spark, new_run_dir(spark, "literal")))
     mart = Mart(wh.store)
     mart.recreate()
-    sources = Sources(spark, source_dir)
+    extractions = Extractions(Sources(spark, source_dir), max(cutoffs), normalize=False)
     for cutoff in cutoffs:
-        literal_load(wh, sources, cutoff, cutoff)
+        literal_load(wh, extractions, cutoff)
         literal_refresh(wh, mart, datetime.now(timezone.utc))
     return mart.mart()
