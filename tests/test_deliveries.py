@@ -28,3 +28,6 @@ def test_table_written_in_many_steps_is_read_as_one(spark):
     assert sorted(map(tuple, whole.collect())) == sorted([(0, "2024-01"), (1, "2024-02"), (2, "a:b/c=d [%]"), *[(n, "2023-12") for n in range(3)]])
     assert whole._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
     assert [tuple(r) for r in store.frame(parts, schema, only=["2024-02"]).collect()] == [(1, "2024-02")]
+    # a table begins without rows, and so without months
+    empty = store.save("steps", spark.createDataFrame([], schema), schema)
+    assert store.frame(empty + parts, schema).count() == 6
