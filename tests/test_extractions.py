@@ -1,8 +1,11 @@
 """Orders at several cutoffs from one reading of the extraction logs, and loads limited to what moved between them."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from atelier import jobs
+from atelier.plans.store import micros
 from atelier.plans.warehouse import DIMENSIONS
 from atelier.sources import Extractions, Sources, stage_orders
 
@@ -29,3 +32,22 @@ def test_load_of_what_moved_equals_a_whole_load(spark, tiny_dir):
     # the last load looked at fewer facts than the warehouse has
     looked_at = moved.load_report().where((F.col("load_dttm") == F.lit(jobs.END_2025)) & (F.col("table_name") == "f_order")).first().kept
     assert 0 < looked_at < moved.fact().count()
+
+
+def test_next_load_is_worked_out_while_the_last_one_is_used(spark, tiny_dir):
+    cutoffs = [jobs.END_2023, jobs.MID_2024, jobs.END_2025]
+    wh, seen = jobs.new_warehouse(spark, "ahead"), []
+
+    def use(cutoff):
+        deadline = time.monotonic() + 120
+        while len(wh.store._names("f_order")) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        loads = wh.store.manifest()["loads"]
+        seen.append((len(wh.store._names("f_order")), len(loads), max(r["at"] for r in loads)))
+
+    jobs.load_each(wh, Extractions(Sources(spark, tiny_dir), jobs.END_2025), cutoffs, use)
+    # the second load's facts are there, but not current yet
+    assert seen[0][0] >= 2
+    assert [s[1:] for s in seen] == [(4 * n, micros(cutoff)) for n, cutoff in enumerate(cutoffs, 1)]
+    wh.store.drop_history()
+    assert not [n for n in wh.store._names("_work") if n]
