@@ -5,8 +5,9 @@ import time
 from pyspark.sql import functions as F
 
 from atelier import jobs
-from atelier.plans.store import micros
-from atelier.plans.warehouse import DIMENSIONS
+from atelier.plans.mart import Mart
+from atelier.plans.store import Draft, TableStore, micros, new_run_dir
+from atelier.plans.warehouse import DIMENSIONS, Warehouse
 from atelier.sources import Extractions, Sources, stage_orders
 
 
@@ -51,3 +52,24 @@ def test_next_load_is_worked_out_while_the_last_one_is_used(spark, tiny_dir):
     assert [s[1:] for s in seen] == [(4 * n, micros(cutoff)) for n, cutoff in enumerate(cutoffs, 1)]
     wh.store.drop_history()
     assert not [n for n in wh.store._names("_work") if n]
+
+
+def test_report_is_recomputed_before_its_load_is_current(spark, tiny_dir):
+    wh = jobs.new_warehouse(spark, "early")
+    mart = Mart(wh.store)
+    mart.recreate()
+    refresh = mart.refreshes()
+    deliveries = jobs.deliveries_at(spark, tiny_dir, [jobs.END_2023, jobs.END_2025])
+    for cutoff in deliveries.cutoffs:
+        before = wh.store.version()
+        draft = Warehouse(Draft(wh.store))
+        draft.load_delivery(deliveries, cutoff)
+        update = refresh(Warehouse(Draft(draft.store)))
+        assert wh.store.version() == before
+        wh.store.publish_all(draft.store.taken())
+        update()
+        assert mart.watermark() == cutoff
+    rebuilt = Mart(TableStore(spark, new_run_dir(spark, "rebuilt")))
+    rebuilt.rebuild(wh)
+    assert rebuilt.mart().count() == mart.mart().count() > 0
+    assert jobs.mart_differences(mart.mart(), rebuilt.mart()).isEmpty()
