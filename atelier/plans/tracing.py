@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas as S
-from atelier.plans.warehouse import WAREHOUSE_CTES, Warehouse, lookup_ids, with_ctes
+from atelier.functions import normalize_status
+from atelier.plans.warehouse import WAREHOUSE_CTES, Warehouse, with_ctes
 from atelier.sources import Sources, conformed_sources, union_all
 from atelier.sources.staging import STAGED_ORDERS_CTES, reject_reason
 
 ORDER = ["source", "order_id"]
 
 
-def trace_orders(wh: Warehouse, sources: Sources) -> DataFrame:
+def latest_orders(sources: Sources) -> DataFrame:
+    """Staged orders of all systems with the order table that each comes from."""
+    rows = union_all([df.withColumn("source", F.lit(t)) for t, df in conformed_sources(sources).items()])
+    return rows.select("source", *S.ORDER_COLUMNS).withColumn("order_status", normalize_status("order_status"))
+
+
+def trace_orders(wh: Warehouse, sources: Sources, rows: DataFrame | None = None) -> DataFrame:
     """Per order and fact it gave: the fact's key, and how many orders gave that fact.
 
+    ``rows`` are the ``latest_orders`` that the warehouse was loaded with, if they are at hand.
+
     An order without a fact was ``rejected`` if its rows lack a value they need, or ``unmatched`` if its
     system has no such customer or listing.
     """
     orders = union_all([sources.table(t).select(F.lit(t).alias("source"), "order_id") for t in S.ORDER_TABLES]).distinct()
-    rows = union_all([df.withColumn("source", F.lit(t)) for t, df in conformed_sources(sources).items()])
+    rows = latest_orders(sources) if rows is None else rows
     good = rows.where(reject_reason().isNull()).select(*ORDER, *S.FACT_NATURAL_KEY).distinct()
-    facts = lookup_ids(good, wh.craftsmen(), wh.products(), wh.customers()).select(*ORDER, *S.FACT_ID_KEY)
+    facts = wh.with_ids(good).select(*ORDER, *S.FACT_ID_KEY)
     facts = facts.join(facts.groupBy(*S.FACT_ID_KEY).agg(F.count(F.lit(1)).alias("orders_in_fact")), S.FACT_ID_KEY)
     staged = rows.select(*ORDER, F.lit(True).alias("_staged")).distinct()
     outcome = F.when(F.col("orders_in_fact").isNotNull(), "loaded").when(F.col("_staged"), "rejected").otherwise("unmatched")

@@ -6,7 +6,7 @@ from atelier import jobs
 from atelier.sources import staging
 
 
-@pytest.mark.parametrize("job", [jobs.lookup_surrogate_keys])
+@pytest.mark.parametrize("job", [jobs.lookup_surrogate_keys, jobs.trace_orders])
 def test_each_order_table_is_reduced_once(spark, tiny_dir, monkeypatch, job):
     calls, latest = [], staging.latest_rows
     monkeypatch.setattr(staging, "latest_rows", lambda orders: calls.append(1) or latest(orders))
